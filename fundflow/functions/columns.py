@@ -107,3 +107,15 @@ def monday_of(d) -> Column:
 def normalized_email(c) -> Column:
     """E-mail trimmed and lower-cased, for matching addresses that differ in case or padding."""
     return F.lower(F.trim(col_or_name(c)))
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal from a datetime, date or 'YYYY-MM-DD[ HH:MM:SS]' text.
+
+    Built from text, so neither the Python process's nor the session's time zone shifts it.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

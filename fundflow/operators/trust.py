@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.functions.columns import hours_between, is_exactly, normalized_email
+from fundflow.functions.columns import hours_between, is_exactly, normalized_email, ntz_literal
 from fundflow.functions.joins import left_join_nonnull
 from fundflow.operators.referrals import with_fct_referral, with_fct_rewards
 from fundflow.operators.marts import _FCT_REWARDS_BODY, _REWARD_EVENTS_BODY
@@ -142,7 +142,7 @@ def pending_rewards_over_48h(fct_referral: DataFrame, fct_rewards: DataFrame,
     pending = (fct_referral.filter(F.col("eligible_referral")
                                    & F.col("qualifying_action_at").isNotNull())
                .join(awarded, "referral_id", "left_anti"))
-    hours = hours_between(F.col("qualifying_action_at"), F.lit(as_of).cast("timestamp_ntz"))
+    hours = hours_between(F.col("qualifying_action_at"), ntz_literal(as_of))
     return (pending.select("referral_id", "referrer_user_id", "referred_user_id",
                            "qualifying_action_at", hours.alias("hours_pending"))
             .filter(F.col("hours_pending") > 48))

@@ -9,8 +9,12 @@ folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundflow.operators import marts, network, product, referrals, staging, trust
+from fundflow.functions.columns import utc_wall_clock
+from fundflow.operators import (
+    forecast, marts, network, product, quality, referrals, runs, staging, trust,
+)
 from fundflow.plans.warehouse import Warehouse
 
 
@@ -214,3 +218,143 @@ def pending_rewards_over_48h(spark: SparkSession, root: str) -> DataFrame:
 def reward_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return trust.reward_rule_audit(wh.fct_rewards, wh.fct_referral)
+
+
+# Finance forecast
+def forecast_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_baseline(_wh(spark, root).stg_referrals)
+
+
+def scenario_totals(spark: SparkSession, root: str) -> DataFrame:
+    base = forecast.forecast_baseline(_wh(spark, root).stg_referrals)
+    return forecast.scenario_totals(base, forecast.scenarios(spark))
+
+
+def liability_curve(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.liability_curve(scenario_totals(spark, root))
+
+
+def liability_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.liability_weekly(liability_curve(spark, root))
+
+
+def daily_reward_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.daily_reward_forecast(_wh(spark, root).fct_rewards)
+
+
+# Data quality and contracts
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_wh(spark, root).stg_users, "school_id")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_wh(spark, root).raw("app_events"), "event_id")
+
+
+def check_events_in_window(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_events_in_window(_wh(spark, root).stg_events)
+
+
+def check_suite(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.check_suite(spark, wh.raw("data_contracts"), wh.resolve)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.table_row_counts({
+        "raw.schools": wh.raw("schools"), "raw.users": wh.raw("app_users"),
+        "raw.products": wh.raw("products"), "raw.referrals": wh.raw("referrals"),
+        "raw.purchases": wh.raw("purchases"), "raw.events": wh.raw("app_events"),
+        "dim_user": wh.dim_user, "fct_purchase": wh.fct_purchase,
+        "fct_referral": wh.fct_referral, "fct_rewards": wh.fct_rewards})
+
+
+def quality_signals(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.quality_signals(wh.fct_referral, wh.stg_events, wh.fct_purchase)
+
+
+def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.table_freshness(spark, wh.raw("data_contracts"), wh.resolve)
+
+
+def last_load_time(wh: Warehouse):
+    """UTC wall-clock time of the latest event load: the default 'now' for contract checks."""
+    return wh.raw("app_events").agg(F.max(utc_wall_clock("_ingested_at")).alias("t")).first()["t"]
+
+
+def contract_status(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    contracts = wh.raw("data_contracts")
+    fresh = quality.table_freshness(spark, contracts, wh.resolve)
+    return quality.contract_status(fresh, contracts, last_load_time(wh))
+
+
+def contract_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.contract_summary(contract_status(spark, root))
+
+
+def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.foreign_key_orphans({n: wh.table(n) for n in
+                                        ("stg_purchases", "stg_referrals", "stg_events",
+                                         "stg_users", "stg_products", "stg_schools")})
+
+
+def ingest_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return quality.ingest_lag_monitor(wh.raw("app_events"), wh.raw("purchases"))
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    counts = (quality.daily_counts(wh.stg_purchases, "purchased_at", "purchases")
+              .unionByName(quality.daily_counts(wh.stg_referrals, "sent_at", "referrals"))
+              .unionByName(quality.daily_counts(wh.stg_events, "event_at", "events")))
+    return quality.daily_volume_anomalies(counts)
+
+
+# Run metadata
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_history(_wh(spark, root).raw("run_manifests"))
+
+
+def run_steps(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_steps(_wh(spark, root).raw("run_manifests"))
+
+
+def previous_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.previous_run(_wh(spark, root).raw("run_manifests"))
+
+
+def log_search(spark: SparkSession, root: str) -> DataFrame:
+    return runs.log_search(_wh(spark, root).raw("run_logs"))
+
+
+def test_results(spark: SparkSession, root: str) -> DataFrame:
+    return runs.test_results(_wh(spark, root).raw("test_runs"))
+
+
+def test_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    return runs.test_status_summary(test_results(spark, root))
+
+
+def test_results_filter(spark: SparkSession, root: str) -> DataFrame:
+    return runs.test_results_filter(test_results(spark, root))
+
+
+def run_catalog(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return runs.run_catalog(wh.raw("run_manifests"), wh.raw("test_runs"),
+                            wh.raw("schema_snapshots"), wh.raw("run_logs"))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    snaps = _wh(spark, root).raw("schema_snapshots")
+    return runs.schema_drift(runs.snapshot_columns(snaps), runs.previous_run(snaps))
+
+
+def drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    return runs.drift_summary(schema_drift(spark, root))

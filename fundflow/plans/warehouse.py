@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.operators import marts, staging
+from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, STAGING_TABLES
 from fundflow.sources.raw import read_raw
 
 
@@ -81,3 +82,13 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A staging table or mart by name."""
         return getattr(self, name)
+
+    def resolve(self, dataset: str) -> DataFrame | None:
+        """A dataset named in a contract: raw.NAME is a delivered table as delivered, other
+        names are staging tables or marts; None when there is no such dataset."""
+        if dataset.startswith("raw."):
+            name = dataset[4:]
+            return self.raw(name) if name in DOMAIN_KEYS else None
+        if dataset in STAGING_TABLES or dataset in MART_TABLES:
+            return self.table(dataset)
+        return None
