@@ -148,7 +148,12 @@ def with_staging(body: str, *names: str, extra: dict[str, str] | None = None) ->
     """Prefix a query with the staging tables (and extra named queries) it reads, as CTEs."""
     ctes = [f"{n} AS ({STAGING_SQL[n]})" for n in names]
     ctes += [f"{n} AS ({q})" for n, q in (extra or {}).items()]
-    return "WITH " + ",\n".join(ctes) + "\n" + body if ctes else body
+    if not ctes:
+        return body
+    head = body.lstrip()
+    if head[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(ctes) + ",\n" + head[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 CURRENT_ROWS_DEDUP_SQL = """

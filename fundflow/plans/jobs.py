@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import utc_wall_clock
 from fundflow.operators import (
-    forecast, marts, network, product, quality, referrals, runs, staging, trust,
+    activity, approx, forecast, graph, marts, network, product, quality, referrals, runs,
+    staging, trust,
 )
 from fundflow.plans.warehouse import Warehouse
 
@@ -358,3 +359,65 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_summary(spark: SparkSession, root: str) -> DataFrame:
     return runs.drift_summary(schema_drift(spark, root))
+
+
+# Engagement and growth facts
+def user_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.user_day_activity(wh.stg_events, wh.fct_purchase)
+
+
+def school_day_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.school_day_activity(_wh(spark, root).fct_purchase)
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.retention_cohorts(wh.stg_users, wh.stg_events)
+
+
+def conversion_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.conversion_by_segment(wh.fct_referral, wh.dim_user)
+
+
+def time_to_first_action(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.time_to_first_action(wh.fct_referral, wh.dim_user)
+
+
+def approx_time_to_action_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.approx_time_to_action_quantiles(wh.fct_referral, wh.dim_user)
+
+
+def referral_latency_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.referral_latency_cohorts(_wh(spark, root).stg_referrals)
+
+
+def cost_per_active_user(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return activity.cost_per_active_user(wh.dim_user, wh.stg_events, wh.stg_referrals,
+                                         wh.fct_rewards)
+
+
+def pii_masked_users(spark: SparkSession, root: str) -> DataFrame:
+    return activity.pii_masked_users(_wh(spark, root).dim_user)
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_users(_wh(spark, root).stg_events)
+
+
+def approx_top_referrers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_referrers(_wh(spark, root).stg_referrals)
+
+
+# Referral graph
+def referral_chain_depth(spark: SparkSession, root: str) -> DataFrame:
+    return graph.referral_chain_depth(_wh(spark, root).stg_referrals)
+
+
+def fraud_ring_components(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return graph.fraud_ring_components(wh.stg_users, wh.stg_referrals)
