@@ -8,6 +8,8 @@ folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,13 @@ from fundflow.operators import (
     activity, approx, forecast, graph, marts, network, product, quality, referrals, runs,
     staging, trust,
 )
+from fundflow.plans import layers, nightly
 from fundflow.plans.warehouse import Warehouse
+from fundflow.schemas import RAW_SCHEMAS
+from fundflow.sources import csv as csv_source
+from fundflow.sources import raw as raw_source
+from fundflow.sources import snapshots
+from fundflow.sources.workspace import join_path, new_work_folder
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -421,3 +429,83 @@ def referral_chain_depth(spark: SparkSession, root: str) -> DataFrame:
 def fraud_ring_components(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return graph.fraud_ring_components(wh.stg_users, wh.stg_referrals)
+
+
+# Jobs that write: each run gets a fresh folder under the session's shared checkpoint folder.
+def run_id_of_last_load(wh: Warehouse) -> str:
+    """A run id (UTC stamp like 20240101T000000Z) taken from the latest event load."""
+    t = last_load_time(wh)
+    return t.strftime("%Y%m%dT%H%M%SZ") if t else "00000000T000000Z"
+
+
+def current_rows_dedup(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    raw = {n: wh.raw(n) for n in layers.REDELIVERED}
+    return layers.write_current_rows(raw, new_work_folder(spark, "current_rows"))
+
+
+def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
+    return layers.write_validated_events(_wh(spark, root).raw("app_events"),
+                                         new_work_folder(spark, "validated_events"))
+
+
+def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return raw_source.raw_ingest(spark, root, new_work_folder(spark, "raw"))
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    path = join_path(new_work_folder(spark, "csv_export"), "app_events")
+    events = _wh(spark, root).raw("app_events")
+    csv_source.csv_export(events, path)
+    return csv_source.csv_read(spark, path, RAW_SCHEMAS["app_events"])
+
+
+def materialize_layers(spark: SparkSession, root: str) -> DataFrame:
+    return nightly.materialize_layers(spark, _wh(spark, root), "fundflow_marts",
+                                      new_work_folder(spark, "marts"))
+
+
+def nightly_build_publish(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return nightly.nightly_build_publish(spark, root, new_work_folder(spark, "warehouse"),
+                                         run_id_of_last_load(wh))
+
+
+def schema_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    warehouse_root = new_work_folder(spark, "warehouse")
+    run_id = run_id_of_last_load(wh)
+    try:
+        nightly.nightly_build_publish(spark, root, warehouse_root, run_id,
+                                      until_step="record_schema")
+    except nightly.RunStopped:
+        pass
+    return nightly.schema_history(spark, warehouse_root).filter(F.col("run_id") == run_id)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a sequence of nightly runs of the same tables and return the release log.
+
+    The first run is gated on all 30 tests, the others on key integrity; the second call is
+    repeated, which is refused, and the last released run is current.
+    """
+    wh = _wh(spark, root)
+    run_id = run_id_of_last_load(wh)
+    keys = nightly.key_test_names()
+    calls = [(f"{run_id}-a", None), (f"{run_id}-b", keys), (f"{run_id}-b", keys),
+             (f"{run_id}-c", keys)]
+    return nightly.publish_runs(spark, root, new_work_folder(spark, "warehouse"), calls)
+
+
+def query_published(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a nightly run, then ask the snapshot for conversions by status in a date range."""
+    wh = _wh(spark, root)
+    warehouse_root = new_work_folder(spark, "warehouse")
+    nightly.nightly_build_publish(spark, root, warehouse_root, run_id_of_last_load(wh),
+                                  nightly.key_test_names())
+    return snapshots.query_published(
+        spark, warehouse_root,
+        "SELECT status, count(*) AS referrals, count_if(eligible_referral) AS eligible "
+        "FROM fct_referral WHERE CAST(sent_at AS DATE) BETWEEN :start AND :end "
+        "GROUP BY status ORDER BY referrals DESC, status",
+        {"start": dt.date(2024, 1, 1), "end": dt.date(2024, 6, 30)})

@@ -79,6 +79,13 @@ class Warehouse:
     def fct_rewards(self) -> DataFrame:
         return marts.fct_rewards(self.stg_events)
 
+    def use(self, tables: dict[str, DataFrame]) -> "Warehouse":
+        """Take the given staging tables or marts (for example written copies read back)
+        instead of building them, so later tables are built from them."""
+        for name, df in tables.items():
+            self.__dict__[name] = df
+        return self
+
     def table(self, name: str) -> DataFrame:
         """A staging table or mart by name."""
         return getattr(self, name)
