@@ -50,3 +50,18 @@ def scd2_merge(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
 def user_profile_scd2(stored_dimension: DataFrame) -> DataFrame:
     """The published columns of the dimension (names left out)."""
     return stored_dimension.select(*OUTPUT_COLUMNS)
+
+
+_PROFILE = ("struct_pack(first_name, last_name, email, school_id, created_at, user_type, "
+            "is_verified, device_id, marketing_channel)")
+
+USER_PROFILE_SCD2_SQL = f"""
+WITH m AS (SELECT *, {_PROFILE} AS cur,
+             lag({_PROFILE}) OVER (PARTITION BY user_id ORDER BY _ingested_at) AS prev
+           FROM app_users),
+v AS (SELECT * FROM m WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
+SELECT user_id, email, school_id, user_type, is_verified, device_id, marketing_channel,
+  created_at, _ingested_at AS valid_from,
+  lead(_ingested_at) OVER (PARTITION BY user_id ORDER BY _ingested_at) AS valid_to,
+  lead(_ingested_at) OVER (PARTITION BY user_id ORDER BY _ingested_at) IS NULL AS is_current
+FROM v"""

@@ -156,3 +156,26 @@ def marts_fct_schema() -> str:
             "product_category string, quantity int, price_paid double, points_earned int, "
             "purchased_at timestamp_ntz, purchase_date date, day_of_week string, "
             "hour_of_day int")
+
+
+def _versions_sql(table: str, key: str) -> str:
+    return f"""SELECT * FROM (SELECT *, CAST(timezone('UTC', _ingested_at) AS DATE) AS f,
+  lead(CAST(timezone('UTC', _ingested_at) AS DATE)) OVER (PARTITION BY {key}
+    ORDER BY _ingested_at) AS t FROM {table}) WHERE t IS NULL OR t > f"""
+
+
+INCREMENTAL_REFRESH_LOOKBACK_SQL = f"""
+WITH pv AS ({_versions_sql('purchases', 'purchase_id')}),
+uv AS ({_versions_sql('app_users', 'user_id')}),
+rv AS ({_versions_sql('products', 'product_id')}),
+p AS (SELECT *, CAST(purchased_at AS DATE) AS purchase_date,
+        CAST(purchased_at AS DATE) + 7 AS cutoff FROM pv
+      WHERE purchased_at IS NOT NULL AND f <= CAST(purchased_at AS DATE) + 7
+        AND (t IS NULL OR t > CAST(purchased_at AS DATE) + 7))
+SELECT p.purchase_id, p.user_id, u.school_id, p.product_id, r.category AS product_category,
+  p.quantity, p.price_paid, p.points_earned, p.purchased_at, p.purchase_date, p.day_of_week,
+  p.hour_of_day
+FROM p LEFT JOIN uv u ON p.user_id = u.user_id AND u.f <= p.cutoff
+  AND (u.t IS NULL OR u.t > p.cutoff)
+LEFT JOIN rv r ON p.product_id = r.product_id AND r.f <= p.cutoff
+  AND (r.t IS NULL OR r.t > p.cutoff)"""

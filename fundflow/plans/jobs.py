@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import utc_wall_clock
 from fundflow.operators import (
-    activity, approx, forecast, graph, marts, network, product, quality, referrals, runs,
-    staging, trust,
+    activity, approx, features, forecast, graph, marts, network, product, quality, referrals,
+    runs, scd, staging, trust,
 )
-from fundflow.plans import layers, nightly
+from fundflow.plans import incremental, layers, nightly
 from fundflow.plans.warehouse import Warehouse
 from fundflow.schemas import RAW_SCHEMAS
 from fundflow.sources import csv as csv_source
@@ -509,3 +509,22 @@ def query_published(spark: SparkSession, root: str) -> DataFrame:
         "FROM fct_referral WHERE CAST(sent_at AS DATE) BETWEEN :start AND :end "
         "GROUP BY status ORDER BY referrals DESC, status",
         {"start": dt.date(2024, 1, 1), "end": dt.date(2024, 6, 30)})
+
+
+def activation_drivers(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return features.activation_drivers(
+        features.user_features(wh.stg_users, wh.stg_events, wh.stg_referrals))
+
+
+def user_profile_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every user delivery into a new stored dimension and read it back."""
+    path = join_path(new_work_folder(spark, "user_dimension"), "dim_user_history")
+    scd.scd2_merge(None, _wh(spark, root).raw("app_users")).write.parquet(path)
+    return scd.user_profile_scd2(spark.read.parquet(path))
+
+
+def incremental_refresh_lookback(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return incremental.fct_purchase_with_lookback(wh.raw("purchases"), wh.raw("app_users"),
+                                                  wh.raw("products"))
