@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 # The text that starts a reward type inside an event payload, and the pattern that reads it.
 REWARD_TYPE_PATTERN = r'"reward_type":"([^"]+)"'
 
-# Instant of the Unix epoch as a zoneless timestamp, for time-zone-free conversions.
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    """The Unix epoch as a zoneless timestamp, for time-zone-free conversions."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -50,7 +52,7 @@ def money_sum(c) -> Column:
 
 def utc_wall_clock(instant) -> Column:
     """An instant (timestamp with zone) as its UTC wall-clock time, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col_or_name(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_or_name(instant)), _epoch_ntz())
 
 
 def utc_date(instant) -> Column:
