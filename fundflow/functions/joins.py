@@ -2,8 +2,8 @@
 
 * ``small_side`` broadcasts a dimension only after checking it is below a row bound; beyond the
   bound the join is left to Spark's shuffle join (and to AQE, which may still broadcast it).
-* ``left_join_nonnull`` keeps rows whose join key is NULL out of the shuffle: in a left join they
-  can match nothing, yet all of them would hash to one partition.
+* ``left_join_nonnull`` spreads rows whose join key is NULL over many shuffle partitions: in a
+  left join they can match nothing, yet all of them would hash to one partition.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped to every executor instead of shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
+# Number of shuffle keys over which rows with a NULL join key are spread.
+NULL_KEY_SPREAD = 64
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -28,8 +30,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
-                      right_keys: Sequence[str] | None = None) -> DataFrame:
-    """Left join on equal keys where rows with a NULL left key bypass the shuffle.
+                      right_keys: Sequence[str] | None = None,
+                      spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left join on equal keys in which rows with a NULL key do not pile up in one task.
+
+    A NULL key matches nothing, yet hashing sends every such row to the same shuffle
+    partition. The join key is a struct of the keys and a salt: 0 on the right and for left
+    rows with a key, and 1..spread (a hash of the row, so retries give the same value) for
+    left rows with a NULL key, which therefore spread over many partitions and still match
+    nothing. One join, one scan of each side.
 
     Output columns: all of left, then right's columns other than its keys. Right must have at
     most one row per key for the row count of left to be kept.
@@ -37,20 +46,16 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str
     right_keys = list(right_keys or left_keys)
     left_keys = list(left_keys)
     extra = [c for c in right.columns if c not in right_keys]
-    renamed = right
-    key_alias = [f"__rk{i}" for i in range(len(right_keys))]
-    for k, a in zip(right_keys, key_alias):
-        renamed = renamed.withColumnRenamed(k, a)
     has_null = F.lit(False)
     for k in left_keys:
         has_null = has_null | F.col(k).isNull()
-    cond = None
-    for k, a in zip(left_keys, key_alias):
-        c = left[k] == renamed[a]
-        cond = c if cond is None else cond & c
-    matched = (left.filter(~has_null).join(renamed, cond, "left")
-               .select(*[left[c] for c in left.columns], *[renamed[c] for c in extra]))
-    types = dict(right.dtypes)
-    unmatched = left.filter(has_null).select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-    return matched.unionByName(unmatched)
+    salt = F.when(has_null, F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
+                                              F.lit(spread))).otherwise(F.lit(0)).cast("int")
+    salted = left.withColumn("__lkey", F.struct(*[F.col(k).alias(f"k{i}")
+                                                   for i, k in enumerate(left_keys)],
+                                                 salt.alias("salt")))
+    renamed = right.select(F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(right_keys)],
+                                    F.lit(0).alias("salt")).alias("__rkey"), *extra)
+    cond = salted["__lkey"] == renamed["__rkey"]
+    return (salted.join(renamed, cond, "left")
+            .select(*[salted[c] for c in left.columns], *[renamed[c] for c in extra]))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundflow.functions.columns import (
     count_where, hours_between, is_exactly, monday_of, money_sum, ratio,
 )
-from fundflow.functions.joins import left_join_nonnull
 from fundflow.functions.ranking import nearest_rank_percentiles
 from fundflow.operators.referrals import with_fct_referral, with_fct_rewards
 from fundflow.operators.staging import with_staging
@@ -88,7 +87,7 @@ def conversion_by_segment(fct_referral: DataFrame, dim_user: DataFrame) -> DataF
         count_where(F.col("eligible_referral")).alias("elig"))
     users = dim_user.select(F.col("user_id").alias("referrer_user_id"), "marketing_channel",
                             "user_type", F.col("school_id").cast("string").alias("school"))
-    j = left_join_nonnull(per_ref, users, ["referrer_user_id"])
+    j = per_ref.join(users, "referrer_user_id", "left")
     g = j.groupingSets([["marketing_channel"], ["user_type"], ["school"], []],
                        "marketing_channel", "user_type", "school").agg(
         F.sum("n").cast("long").alias("referrals"),
@@ -113,7 +112,7 @@ def _action_hours(fct_referral: DataFrame, dim_user: DataFrame) -> DataFrame:
         "referred_user_id",
         hours_between("install_at", "qualifying_action_at").alias("hours"))
     users = dim_user.select(F.col("user_id").alias("referred_user_id"), "user_type")
-    return left_join_nonnull(r, users, ["referred_user_id"])
+    return r.join(users, "referred_user_id", "left")
 
 
 def time_to_first_action(fct_referral: DataFrame, dim_user: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def dim_user(stg_users: DataFrame, stg_schools: DataFrame) -> DataFrame:
     """Users with their school's name and state; users without a known school are kept."""
     schools = small_side(stg_schools.select(
         "school_id", F.col("name").alias("school_name"), F.col("state").alias("school_state")))
-    return left_join_nonnull(stg_users, schools, ["school_id"]).select(*DIM_USER_COLUMNS)
+    return stg_users.join(schools, "school_id", "left").select(*DIM_USER_COLUMNS)
 
 
 def fct_purchase(stg_purchases: DataFrame, stg_users: DataFrame,
@@ -58,8 +58,8 @@ def fct_purchase(stg_purchases: DataFrame, stg_users: DataFrame,
     users = stg_users.select("user_id", F.col("school_id"))
     products = small_side(stg_products.select(
         "product_id", F.col("category").alias("product_category")))
-    with_school = left_join_nonnull(stg_purchases, users, ["user_id"])
-    with_product = left_join_nonnull(with_school, products, ["product_id"])
+    with_school = stg_purchases.join(users, "user_id", "left")
+    with_product = with_school.join(products, "product_id", "left")
     return with_product.withColumn(
         "purchase_date", F.to_date("purchased_at")).select(*FCT_PURCHASE_COLUMNS)
 
@@ -85,8 +85,9 @@ def fct_referral(stg_referrals: DataFrame, stg_events: DataFrame, stg_purchases:
                  window_hours: int = 48) -> DataFrame:
     """Each invitation with milestones, first purchase, qualifying action and eligibility.
 
-    Most invitations never convert and have no referred user; those rows skip both joins
-    instead of piling up in the partition of the NULL key.
+    Most invitations never convert and have no referred user. Both joins on the referred user
+    salt those NULL keys (see ``left_join_nonnull``), so they spread over many partitions
+    instead of piling up in the one partition of the NULL key.
     """
     milestones = referral_milestones(stg_events).withColumnRenamed("user_id", "referred_user_id")
     firsts = first_purchase(stg_purchases).withColumnRenamed("user_id", "referred_user_id")
@@ -135,7 +136,7 @@ def fct_rewards(stg_events: DataFrame) -> DataFrame:
                               & F.col("referral_id").isNotNull() & F.col("user_id").isNotNull())
                .groupBy("referral_id", "user_id", "__type_key")
                .agg(F.min("event_at").alias("redeemed_at")))
-    ledger = left_join_nonnull(awards, redeems, ["referral_id", "user_id", "__type_key"])
+    ledger = awards.join(redeems, ["referral_id", "user_id", "__type_key"], "left")
     return ledger.select(
         reward_key("referral_id", "user_id", "reward_type").alias("reward_id"),
         "referral_id", "user_id", "reward_type", "awarded_at", "redeemed_at")
@@ -144,7 +145,7 @@ def fct_rewards(stg_events: DataFrame) -> DataFrame:
 def purchase_points(stg_purchases: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Points by the programme rule (price x points per dollar, ties to even) beside the credit."""
     products = small_side(stg_products.select("product_id", "points_per_dollar"))
-    p = left_join_nonnull(stg_purchases, products, ["product_id"])
+    p = stg_purchases.join(products, "product_id", "left")
     return p.select(
         "purchase_id",
         F.bround(F.col("price_paid") * F.col("points_per_dollar"), 0).cast("int")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import hours_between, is_exactly, normalized_email, ntz_literal
-from fundflow.functions.joins import left_join_nonnull
 from fundflow.operators.referrals import with_fct_referral, with_fct_rewards
 from fundflow.operators.marts import _FCT_REWARDS_BODY, _REWARD_EVENTS_BODY
 from fundflow.operators.staging import with_staging
@@ -89,8 +88,7 @@ def self_referral_flags(stg_referrals: DataFrame, stg_users: DataFrame) -> DataF
                                 F.col("email").alias("referrer_email"))
     referred = stg_users.select(F.col("user_id").alias("referred_user_id"),
                                 F.col("device_id").alias("referred_device"))
-    r = left_join_nonnull(conv, referrer, ["referrer_user_id"])
-    r = left_join_nonnull(r, referred, ["referred_user_id"])
+    r = conv.join(referrer, "referrer_user_id", "left").join(referred, "referred_user_id", "left")
     same_user = F.coalesce(F.col("referred_user_id") == F.col("referrer_user_id"), F.lit(False))
     same_device = F.coalesce(F.col("referrer_device") == F.col("referred_device"), F.lit(False))
     same_email = F.coalesce(normalized_email("referred_email")
@@ -151,8 +149,8 @@ def pending_rewards_over_48h(fct_referral: DataFrame, fct_rewards: DataFrame,
 def reward_rule_audit(fct_rewards: DataFrame, fct_referral: DataFrame) -> DataFrame:
     """Every ledger award with its referral's eligibility; rule_ok false flags a bad payout."""
     elig = fct_referral.select("referral_id", "eligible_referral")
-    a = left_join_nonnull(fct_rewards.select("referral_id", "user_id", "reward_type",
-                                             "awarded_at"), elig, ["referral_id"])
+    a = fct_rewards.select("referral_id", "user_id", "reward_type", "awarded_at").join(
+        elig, "referral_id", "left")
     return a.withColumn("rule_ok", F.coalesce(F.col("eligible_referral"), F.lit(False)))
 
 
