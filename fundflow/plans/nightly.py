@@ -28,6 +28,12 @@ from fundflow.schemas import MART_TABLES, STAGING_TABLES, TABLE_KEYS
 from fundflow.sources import snapshots
 from fundflow.sources.workspace import join_path
 
+# Tables written sorted by a time column inside each file, so that date-range filters skip
+# Parquet row groups without an extra shuffle.
+SORT_ON_WRITE = {"stg_events": "event_at", "stg_purchases": "purchased_at",
+                 "fct_purchase": "purchase_date", "fct_referral": "sent_at",
+                 "fct_rewards": "awarded_at"}
+
 STEPS = ("build_staging", "build_marts", "run_tests", "record_schema", "write_manifest",
          "publish")
 
@@ -142,6 +148,11 @@ class RunStopped(RuntimeError):
     """The run was asked to stop after a step (see ``until_step``)."""
 
 
+def _layout(name: str, df: DataFrame) -> DataFrame:
+    col = SORT_ON_WRITE.get(name)
+    return df.sortWithinPartitions(col) if col else df
+
+
 def _read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
@@ -170,7 +181,7 @@ def nightly_build_publish(spark: SparkSession, raw_root: str, warehouse_root: st
     for name in STAGING_TABLES:
         if name not in done:
             done[name] = snapshots.write_and_commit(spark, warehouse_root, run_id, attempt,
-                                                    name, wh.table(name))
+                                                    name, _layout(name, wh.table(name)))
     finish("build_staging", t)
 
     t = time.time()
@@ -179,7 +190,7 @@ def nightly_build_publish(spark: SparkSession, raw_root: str, warehouse_root: st
     for name in MART_TABLES:
         if name not in done:
             done[name] = snapshots.write_and_commit(spark, warehouse_root, run_id, attempt,
-                                                    name, built.table(name))
+                                                    name, _layout(name, built.table(name)))
     finish("build_marts", t)
 
     t = time.time()

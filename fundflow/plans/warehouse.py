@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.operators import marts, staging
 from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, STAGING_TABLES
+from fundflow.sources import snapshots
 from fundflow.sources.raw import read_raw
 
 
@@ -90,6 +91,20 @@ class Warehouse:
         """A staging table or mart by name."""
         return getattr(self, name)
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, raw_root: str,
+                       warehouse_root: str) -> "Warehouse":
+        """The current published snapshot's staging tables and marts, read from storage.
+
+        Dashboards read these instead of rebuilding staging from raw deliveries, so their
+        filters reach the Parquet scans (a filter cannot be moved below the current-row
+        de-duplication of raw rows without changing which copy is current).
+        """
+        run_id = snapshots.current_run(spark, warehouse_root)
+        tables = {name: spark.read.parquet(path) for name, path in
+                  snapshots.committed_tables(spark, warehouse_root, run_id).items()}
+        return cls(spark, raw_root).use(tables)
+
     def resolve(self, dataset: str) -> DataFrame | None:
         """A dataset named in a contract: raw.NAME is a delivered table as delivered, other
         names are staging tables or marts; None when there is no such dataset."""
