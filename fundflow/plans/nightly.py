@@ -6,9 +6,10 @@ tables), ``run_tests`` (the 30 data tests on the written data), ``record_schema`
 written tables' schemas to the schema history), ``write_manifest`` and ``publish`` (append the
 release row when every test passed).
 
-Every table is committed separately (see ``fundflow.sources.snapshots``), so a run stopped at
-any point is resumed by calling the run again with the same run id: committed tables are
-reused, missing ones are written into a fresh attempt folder, and the schema history and the
+The tables of a step are written concurrently and committed together (see
+``fundflow.sources.snapshots``), so a run stopped at any point is resumed by calling the run
+again with the same run id: committed tables are reused, missing ones are written into a
+fresh attempt folder, and the schema history and the
 release log gain rows for the run at most once.
 """
 
@@ -178,19 +179,15 @@ def nightly_build_publish(spark: SparkSession, raw_root: str, warehouse_root: st
 
     t = time.time()
     wh = Warehouse(spark, raw_root)
-    for name in STAGING_TABLES:
-        if name not in done:
-            done[name] = snapshots.write_and_commit(spark, warehouse_root, run_id, attempt,
-                                                    name, _layout(name, wh.table(name)))
+    todo = {n: _layout(n, wh.table(n)) for n in STAGING_TABLES if n not in done}
+    done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
     finish("build_staging", t)
 
     t = time.time()
     staged = _read_tables(spark, {n: done[n] for n in STAGING_TABLES})
     built = Warehouse(spark, raw_root).use(staged)
-    for name in MART_TABLES:
-        if name not in done:
-            done[name] = snapshots.write_and_commit(spark, warehouse_root, run_id, attempt,
-                                                    name, _layout(name, built.table(name)))
+    todo = {n: _layout(n, built.table(n)) for n in MART_TABLES if n not in done}
+    done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
     finish("build_marts", t)
 
     t = time.time()
@@ -220,9 +217,17 @@ def nightly_build_publish(spark: SparkSession, raw_root: str, warehouse_root: st
 
 
 def run_tables(spark: SparkSession, warehouse_root: str, run_id: str) -> DataFrame:
-    """table_name and row_count of every table committed for the run."""
-    return (snapshots.commits(spark, warehouse_root).filter(F.col("run_id") == run_id)
-            .groupBy("table_name").agg(F.min_by("row_count", "committed_at").alias("row_count")))
+    """table_name and row_count of every table committed for the run (Parquet row counts
+    come from the file footers)."""
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
+             for name, path in snapshots.committed_tables(spark, warehouse_root, run_id).items()]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def resume_run(spark: SparkSession, raw_root: str, warehouse_root: str, run_id: str,

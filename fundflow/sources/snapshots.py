@@ -3,11 +3,12 @@
 Layout under a warehouse root (any storage Spark can write to)::
 
     runs/<run_id>/<attempt>/<table>/   one folder per table written by one attempt of a run
-    _commits/                          append-only: run_id, table_name, path, row_count
+    _commits/                          append-only: run_id, table_name, path, committed_at
     releases/                          append-only: run_id, release_seq, released_at
 
 A table becomes part of a run only when its commit row is appended, after its files are
-complete, so a stopped attempt leaves no half-written table behind and a resumed run never
+complete (the tables of one step are written side by side and committed together), so a
+stopped attempt leaves no half-written table behind and a resumed run never
 mixes rows of two attempts. A run becomes current only when its release row is appended,
 after every check passed; the release row is the last thing a run writes. Nothing is ever
 overwritten or deleted, so readers of the previous snapshot are never disturbed. One writer
@@ -26,8 +27,7 @@ from fundflow.sources.workspace import join_path
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()), T.StructField("row_count", T.LongType()),
-    T.StructField("committed_at", T.TimestampType())])
+    T.StructField("path", T.StringType()), T.StructField("committed_at", T.TimestampType())])
 RELEASE_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("release_seq", T.LongType()),
     T.StructField("released_at", T.TimestampType())])
@@ -76,19 +76,36 @@ def committed_tables(spark: SparkSession, root: str, run_id: str) -> dict[str, s
     return out
 
 
-def write_and_commit(spark: SparkSession, root: str, run_id: str, attempt: str, name: str,
-                     df: DataFrame) -> str:
-    """Write one table of a run into the attempt's own folder, then append its commit row."""
+def write_table(attempt: str, name: str, df: DataFrame) -> str:
+    """Write one table into the attempt's own folder; it is not part of the run until
+    committed."""
     path = join_path(attempt, name)
     df.write.mode("errorifexists").parquet(path)
-    n = spark.read.parquet(path).count()
-    row = spark.createDataFrame([(run_id, name, path, n)],
-                                "run_id string, table_name string, path string, row_count bigint")
-    row.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(
-        join_path(root, "_commits"))
     return path
 
 
+def commit_tables(spark: SparkSession, root: str, run_id: str, paths: dict[str, str]) -> None:
+    """Append one commit row per written table (one small append for all of them)."""
+    if not paths:
+        return
+    rows = [(run_id, name, path) for name, path in paths.items()]
+    (spark.createDataFrame(rows, "run_id string, table_name string, path string")
+     .withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").parquet(join_path(root, "_commits")))
+
+
+def write_tables(spark: SparkSession, root: str, run_id: str, attempt: str,
+                 tables: dict[str, DataFrame], parallelism: int = 6) -> dict[str, str]:
+    """Write independent tables concurrently (Spark runs the jobs side by side), then commit
+    them together; returns name -> path."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {n: pool.submit(write_table, attempt, n, df) for n, df in tables.items()}
+        paths = {n: f.result() for n, f in futures.items()}
+    commit_tables(spark, root, run_id, paths)
+    return paths
+
+
 def is_released(spark: SparkSession, root: str, run_id: str) -> bool:
     return not release_log(spark, root).filter(F.col("run_id") == run_id).isEmpty()
 
