@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import utc_wall_clock
 from fundflow.operators import (
-    activity, approx, features, forecast, graph, marts, network, product, quality, referrals,
-    runs, scd, staging, trust,
+    activity, approx, features, forecast, graph, marts, network, product, programme, quality,
+    referrals, runs, scd, staging, trust,
 )
 from fundflow.plans import incremental, layers, nightly
 from fundflow.plans.warehouse import Warehouse
@@ -528,3 +528,19 @@ def incremental_refresh_lookback(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return incremental.fct_purchase_with_lookback(wh.raw("purchases"), wh.raw("app_users"),
                                                   wh.raw("products"))
+
+
+# Programme health
+def points_discrepancy(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return programme.points_discrepancy(wh.stg_purchases, wh.stg_products)
+
+
+def reward_liability_by_school(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return programme.reward_liability_by_school(wh.fct_rewards, wh.stg_referrals, wh.dim_user)
+
+
+def referral_funnel_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return programme.referral_funnel_by_cohort(wh.fct_referral, wh.fct_rewards)

@@ -24,18 +24,30 @@ CSV_OPTIONS = {
 }
 
 
-def csv_export(df: DataFrame, path: str) -> None:
-    """Write df as CSV files with a header under path (which must not exist yet)."""
+def csv_export(df: DataFrame, path: str) -> bool:
+    """Write df as CSV files with a header under path (which must not exist yet).
+
+    An empty table writes nothing and returns False.
+    """
+    if df.isEmpty():
+        return False
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    return True
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by csv_export (or delivered the same way) with a declared schema.
 
     Quoted fields may span lines. Malformed rows fail the read instead of becoming NULLs.
+    A path with nothing written (an empty table's export) reads as no rows.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    try:
+        return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+                .option("mode", "FAILFAST").schema(schema).csv(path))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,

@@ -1,6 +1,7 @@
 """Forecast figures, data tests, contract verdicts, schema drift and the CSV round trip."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,10 @@ def test_csv_round_trip(spark, tmp_path):
     csv_source.csv_export(events, path)
     back = csv_source.csv_read(spark, path, RAW_SCHEMAS["app_events"])
     assert sorted_rows(back) == sorted_rows(events)
+    empty = str(tmp_path / "empty_csv")
+    assert not csv_source.csv_export(events.limit(0), empty)
+    assert not os.path.exists(empty)
+    assert csv_source.csv_read(spark, empty, RAW_SCHEMAS["app_events"]).count() == 0
     schools = raw(spark, "schools", [dict(school_id=1, zip_code="01234", name="A")])
     spath = str(tmp_path / "schools_csv")
     csv_source.csv_export(schools, spath)
