@@ -60,9 +60,22 @@ def utc_date(instant) -> Column:
     return F.to_date(utc_wall_clock(instant))
 
 
+def _micros_of_day(t: Column) -> Column:
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (F.hour(t).cast("long") * F.lit(3_600_000_000) + F.minute(t).cast("long")
+            * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def micros_between(start, end) -> Column:
-    """end - start in microseconds, both zoneless timestamps."""
-    return F.timestamp_diff("MICROSECOND", col_or_name(start), col_or_name(end))
+    """end - start in microseconds, both zoneless timestamps.
+
+    Built from calendar days and time-of-day fields, which are the same in every zone;
+    timestamp_diff would first place both values in the session zone and be off by the
+    daylight-saving shift when they straddle one.
+    """
+    s, e = col_or_name(start), col_or_name(end)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * F.lit(MICROS_PER_DAY) + _micros_of_day(e) - _micros_of_day(s)
 
 
 def hours_between(start, end) -> Column:

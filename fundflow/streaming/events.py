@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundflow.functions.columns import count_where, utc_wall_clock
+from fundflow.functions.columns import count_where, micros_between, utc_wall_clock
 from fundflow.schemas import RAW_SCHEMAS
 from fundflow.sources.workspace import join_path
 from fundflow.streaming import sink
@@ -89,7 +89,7 @@ def start_daily_activity(spark: SparkSession, source_dir: str, checkpoint_dir: s
         fresh = new_keys(batch)
         loaded = utc_wall_clock("_ingested_at")
         ok = (F.col("event_at").isNotNull() & F.col("event_type").isNotNull()
-              & (F.timestamp_diff("MICROSECOND", F.col("event_at"), loaded) <= late))
+              & (micros_between("event_at", loaded) <= late))
         counts = (fresh.groupBy(F.to_date("event_at").alias("d"), "event_type")
                   .agg(count_where(ok).alias("cnt"), F.max(loaded).alias("max_loaded")))
         sink.commit_batch(counts, counts_root, batch_id)
