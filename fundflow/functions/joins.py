@@ -59,3 +59,41 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str
     cond = salted["__lkey"] == renamed["__rkey"]
     return (salted.join(renamed, cond, "left")
             .select(*[salted[c] for c in left.columns], *[renamed[c] for c in extra]))
+
+
+# A key is hot when it holds at least this share of a join side's rows.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE,
+             total: int | None = None) -> DataFrame:
+    """Keys holding at least `share` of df's rows: at most 1/share of them, so the result is
+    small by construction. Counted with map-side combine; NULL keys are left out. Pass the
+    row count as `total` when it is already known."""
+    total = df.count() if total is None else total
+    threshold = max(2, int(total * share))
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    return (df.filter(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") >= threshold).select(*keys))
+
+
+def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                            how: str = "inner", hot: DataFrame | None = None,
+                            share: float = HOT_KEY_SHARE, total: int | None = None
+                            ) -> DataFrame:
+    """Equi-join on keys where the left side may hold hot keys and the right side few rows
+    per key (a dimension or an aggregate).
+
+    Rows of hot keys are joined against a broadcast of the right side's rows for those keys,
+    so no shuffle partition receives a hot key's rows; all other rows take the ordinary
+    shuffle join. `hot` (or the left row count, `total`) may be given when already known,
+    for example in a loop.
+    """
+    keys = list(keys)
+    hot = F.broadcast(hot_keys(left, keys, share, total) if hot is None else hot)
+    left_hot = left.join(hot, keys, "left_semi")
+    left_cold = left.join(hot, keys, "left_anti")
+    right_hot = small_side(right.join(hot, keys, "left_semi"))
+    return left_hot.join(right_hot, keys, how).unionByName(left_cold.join(right, keys, how))

@@ -8,7 +8,8 @@ fixed cap.
 
 Shared devices and e-mail addresses are turned into star edges to the smallest account of the
 group, never into all pairs, so one emulator device shared by thousands of accounts adds one
-edge per account.
+edge per account. The hub of such a star is a hot join key; its rows are joined against a
+broadcast of its one label row instead of being shuffled into one task.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import is_exactly, normalized_email
+from fundflow.functions.joins import hot_keys, join_splitting_hot_keys
 from fundflow.sources.workspace import checkpoint_root
 
 
@@ -41,13 +43,16 @@ def referral_chain_depth(stg_referrals: DataFrame) -> DataFrame:
     edges = converted_edges(stg_referrals).checkpoint()
     roots = (edges.select(F.col("src").alias("root")).distinct()
              .join(edges.select(F.col("dst").alias("root")).distinct(), "root", "left_anti"))
+    out_edges = edges.select(F.col("src").alias("node"), "dst")
+    busy = hot_keys(out_edges, ["node"]).checkpoint()
     visited = roots.select("root", F.col("root").alias("node"),
                            F.lit(0).alias("depth")).checkpoint()
     frontier = visited
     depth = 0
     while True:
         depth += 1
-        step = (frontier.join(edges, frontier["node"] == edges["src"])
+        step = (join_splitting_hot_keys(out_edges, frontier.select("node", "root"), ["node"],
+                                        hot=busy)
                 .select("root", F.col("dst").alias("node")).distinct()
                 .join(visited.select("root", "node"), ["root", "node"], "left_anti")
                 .withColumn("depth", F.lit(depth))
@@ -71,8 +76,8 @@ def link_edges(stg_users: DataFrame, stg_referrals: DataFrame) -> tuple[DataFram
     for key in (F.col("device_id"), normalized_email("email")):
         keyed = stg_users.select("user_id", key.alias("k")).filter(F.col("k").isNotNull())
         hub = keyed.groupBy("k").agg(F.min("user_id").alias("hub"))
-        stars.append(keyed.join(hub, "k").select(F.col("user_id").alias("a"),
-                                                  F.col("hub").alias("b")))
+        stars.append(join_splitting_hot_keys(keyed, hub, ["k"])
+                     .select(F.col("user_id").alias("a"), F.col("hub").alias("b")))
     edges = ref_edges
     for s in stars:
         edges = edges.unionByName(s)
@@ -91,13 +96,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each round every node takes the smallest label among itself and its neighbours, then
     jumps to its label's label, which halves long chains; rounds stop when no label changes.
+    Messages from hub accounts (hot keys, found once before the loop) use a broadcast of the
+    hubs' labels; the label-of-label lookup, keyed by labels that many nodes share, relies on
+    adaptive execution splitting its skewed partitions.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    edges = edges.checkpoint()
+    edges = edges.withColumnRenamed("a", "node").checkpoint()
+    hubs = hot_keys(edges, ["node"]).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
-        msgs = (edges.join(labels, edges["a"] == labels["node"])
+        msgs = (join_splitting_hot_keys(edges, labels, ["node"], hot=hubs)
                 .select(F.col("b").alias("node"), F.col("label")))
         best = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))

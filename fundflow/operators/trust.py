@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import hours_between, is_exactly, normalized_email, ntz_literal
 from fundflow.operators.referrals import with_fct_referral, with_fct_rewards
+from fundflow.functions.joins import join_splitting_hot_keys
 from fundflow.operators.marts import _FCT_REWARDS_BODY, _REWARD_EVENTS_BODY
 from fundflow.operators.staging import with_staging
 
@@ -88,7 +89,8 @@ def self_referral_flags(stg_referrals: DataFrame, stg_users: DataFrame) -> DataF
                                 F.col("email").alias("referrer_email"))
     referred = stg_users.select(F.col("user_id").alias("referred_user_id"),
                                 F.col("device_id").alias("referred_device"))
-    r = conv.join(referrer, "referrer_user_id", "left").join(referred, "referred_user_id", "left")
+    r = (join_splitting_hot_keys(conv, referrer, ["referrer_user_id"], "left")
+         .join(referred, "referred_user_id", "left"))
     same_user = F.coalesce(F.col("referred_user_id") == F.col("referrer_user_id"), F.lit(False))
     same_device = F.coalesce(F.col("referrer_device") == F.col("referred_device"), F.lit(False))
     same_email = F.coalesce(normalized_email("referred_email")
@@ -120,7 +122,7 @@ def user_risk_signals(stg_referrals: DataFrame, dim_user: DataFrame,
                .groupBy("device_id").agg(F.count(F.lit(1)).alias("device_users")))
     referrer_device = dim_user.filter(F.col("device_id").isNotNull()).select(
         F.col("user_id").alias("referrer_user_id"), "device_id")
-    device_users = referrer_device.join(devices, "device_id").select(
+    device_users = join_splitting_hot_keys(referrer_device, devices, ["device_id"]).select(
         "referrer_user_id", "device_users")
     selfs = (flags.filter(F.col("disallowed")).groupBy("referrer_user_id")
              .agg(F.count(F.lit(1)).alias("self_referrals")))
