@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import count_where, is_exactly, ratio
@@ -92,13 +92,18 @@ def activation_drivers(features: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{f}', {f}" for f in FEATURES)
     long = features.selectExpr(f"stack({len(FEATURES)}, {stack}) AS (feature, value)",
                                "activated", "retained")
-    overall = features.agg(F.avg(F.col("activated").cast("double")).alias("__act"),
-                           F.avg(F.col("retained").cast("double")).alias("__ret"))
     per_value = long.groupBy("feature", "value").agg(
         F.count(F.lit(1)).alias("users"),
-        F.avg(F.col("activated").cast("double")).alias("activation_rate"),
-        F.avg(F.col("retained").cast("double")).alias("retention_rate"))
-    return (per_value.crossJoin(overall)
+        F.sum(F.col("activated").cast("long")).alias("__a"),
+        F.sum(F.col("retained").cast("long")).alias("__r"))
+    # Every member has exactly one value of each feature, so the values of one feature add
+    # up to all members: the overall rates come from a window over a feature's few values.
+    feature = Window.partitionBy("feature")
+    return (per_value
+            .withColumn("activation_rate", ratio("__a", "users"))
+            .withColumn("retention_rate", ratio("__r", "users"))
+            .withColumn("__act", ratio(F.sum("__a").over(feature), F.sum("users").over(feature)))
+            .withColumn("__ret", ratio(F.sum("__r").over(feature), F.sum("users").over(feature)))
             .select("feature", "value", "users", "activation_rate",
                     ratio("activation_rate", "__act").alias("activation_lift"),
                     "retention_rate", ratio("retention_rate", "__ret").alias("retention_lift"))

@@ -1,8 +1,9 @@
 """Reward-liability forecast.
 
-A scenario table (conversion rate, redemption rate, redemption delay, reward amount, horizon)
-is crossed with the referral baseline, optionally per segment, so one job evaluates a whole
-grid of scenarios. The scenario table is user input and is broadcast after a size check.
+A scenario grid (conversion rate, redemption rate, redemption delay, reward amount, horizon)
+is applied to the referral baseline, optionally per segment, so one job evaluates a whole
+grid of scenarios. The grid is parameters of bounded size, attached to every baseline row as
+an array literal.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.functions.columns import count_where
-from fundflow.functions.joins import small_side
 from fundflow.operators.referrals import with_fct_rewards
 from fundflow.operators.staging import with_staging
 
@@ -44,11 +44,34 @@ def forecast_baseline(fct_referral: DataFrame, by: Sequence[str] = ()) -> DataFr
         count_where(F.col("status") == "converted").alias("historical_conversions"))
 
 
-def scenario_totals(baseline: DataFrame, scenario_table: DataFrame,
-                    by: Sequence[str] = ()) -> DataFrame:
-    s = small_side(scenario_table)
+# Largest scenario grid accepted: scenarios are parameters, not data.
+MAX_SCENARIOS = 10_000
+
+
+def _scenario_rows(scenario_table) -> list:
+    if isinstance(scenario_table, DataFrame):
+        rows = scenario_table.select(*[f.name for f in SCENARIO_SCHEMA.fields]) \
+            .limit(MAX_SCENARIOS + 1).collect()
+        rows = [tuple(r) for r in rows]
+    else:
+        rows = [tuple(r) for r in scenario_table]
+    if len(rows) > MAX_SCENARIOS:
+        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
+    return rows
+
+
+def scenario_totals(baseline: DataFrame, scenario_table, by: Sequence[str] = ()) -> DataFrame:
+    """Every baseline row (overall or per segment) under every scenario of the grid.
+
+    The grid (a DataFrame or a list of rows in SCENARIO_SCHEMA order) is parameters: it is
+    attached to each baseline row as an array literal and exploded, so the output has one row
+    per baseline row and scenario without a join.
+    """
+    grid = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                for v, f in zip(row, SCENARIO_SCHEMA.fields)])
+                     for row in _scenario_rows(scenario_table)])
     awards = F.col("total_referrals") * F.col("conv_rate") * F.col("awards_per_conversion")
-    return (baseline.crossJoin(s)
+    return (baseline.withColumn("__s", F.explode(grid)).select("*", "__s.*").drop("__s")
             .withColumn("expected_awards", awards)
             .withColumn("expected_redeems", F.col("expected_awards") * F.col("redeem_rate"))
             .select(*by, "scenario_id", "total_referrals", "conv_rate", "redeem_rate",

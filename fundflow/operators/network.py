@@ -54,13 +54,19 @@ def school_network(fct_referral: DataFrame, dim_user: DataFrame, k: int = 20) ->
 
 
 def k_factor(stg_referrals: DataFrame, stg_events: DataFrame) -> DataFrame:
-    """Conversions with a referred user per distinct user with any app_open."""
-    conv = stg_referrals.agg(count_where(is_exactly("status", "converted")
-                                         & F.col("referred_user_id").isNotNull())
-                             .alias("conversions"))
-    active = (stg_events.filter(F.col("event_type") == "app_open").select("user_id")
-              .distinct().agg(F.count("user_id").alias("active_users")))
-    return (conv.crossJoin(active)
+    """Conversions with a referred user per distinct user with any app_open.
+
+    Both inputs are reduced to one tagged column set and measured in one aggregate.
+    """
+    conv = stg_referrals.select(
+        F.lit("r").alias("__t"),
+        (is_exactly("status", "converted") & F.col("referred_user_id").isNotNull())
+        .alias("__conv"), F.lit(None).cast("long").alias("__user"))
+    opens = stg_events.filter(F.col("event_type") == "app_open").select(
+        F.lit("e").alias("__t"), F.lit(False).alias("__conv"), F.col("user_id").alias("__user"))
+    return (conv.unionByName(opens)
+            .agg(count_where(F.col("__conv")).alias("conversions"),
+                 F.countDistinct("__user").alias("active_users"))
             .withColumn("k_factor_proxy", ratio("conversions", "active_users")))
 
 

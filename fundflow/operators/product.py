@@ -27,14 +27,16 @@ def _date_range(col: str, start, end):
 
 def overview_kpis(dim_user: DataFrame, dim_school: DataFrame, fct_purchase: DataFrame,
                   fct_referral: DataFrame) -> DataFrame:
-    """One row of counts: users, schools, purchases, referrals (single-row cross join)."""
-    parts = [df.agg(F.count(F.lit(1)).alias(n)) for n, df in
-             (("users", dim_user), ("schools", dim_school), ("purchases", fct_purchase),
-              ("referrals", fct_referral))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    """One row of counts: users, schools, purchases, referrals.
+
+    The four tables are tagged and unioned, then counted in one aggregate.
+    """
+    names = ("users", "schools", "purchases", "referrals")
+    tagged = None
+    for n, df in zip(names, (dim_user, dim_school, fct_purchase, fct_referral)):
+        part = df.select(F.lit(n).alias("__t"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.agg(*[count_where(F.col("__t") == n).alias(n) for n in names])
 
 
 def referral_status_counts(fct_referral: DataFrame) -> DataFrame:

@@ -212,18 +212,40 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def quality_signals(fct_referral: DataFrame, stg_events: DataFrame,
                     fct_purchase: DataFrame) -> DataFrame:
-    r = fct_referral.agg(
-        F.count(F.lit(1)).alias("__n"),
-        share_where(is_exactly("status", "converted")).alias("referral_conversion_rate"),
-        share_where(F.col("eligible_referral")).alias("eligible_rate"),
-        share_where(F.col("within_48h_window")).alias("within_48h_rate")).drop("__n")
-    t = F.col("event_type")
-    e = stg_events.agg(count_where(t == "receipt_scan_started").alias("scan_started"),
-                       count_where(t == "receipt_scan_completed").alias("scan_completed"))
-    e = e.withColumn("scan_completion_rate", ratio("scan_completed", "scan_started"))
-    p = fct_purchase.agg(money_sum("price_paid").alias("purchase_spend"),
-                         F.sum("points_earned").cast("long").alias("points_earned"))
-    return r.crossJoin(e).crossJoin(p)
+    """One row of business sanity signals, from one aggregate over the three tables tagged
+    and unioned (each contributes only the columns its signals need)."""
+    null_b, null_s = F.lit(None).cast("boolean"), F.lit(None).cast("string")
+    null_d, null_l = F.lit(None).cast("double"), F.lit(None).cast("long")
+    refs = fct_referral.select(F.lit("r").alias("__t"), F.col("status").alias("__status"),
+                               F.col("eligible_referral").alias("__elig"),
+                               F.col("within_48h_window").alias("__within"),
+                               null_s.alias("__type"), null_d.alias("__price"),
+                               null_l.alias("__points"))
+    evs = stg_events.select(F.lit("e").alias("__t"), null_s.alias("__status"),
+                            null_b.alias("__elig"), null_b.alias("__within"),
+                            F.col("event_type").alias("__type"), null_d.alias("__price"),
+                            null_l.alias("__points"))
+    pur = fct_purchase.select(F.lit("p").alias("__t"), null_s.alias("__status"),
+                              null_b.alias("__elig"), null_b.alias("__within"),
+                              null_s.alias("__type"), F.col("price_paid").alias("__price"),
+                              F.col("points_earned").cast("long").alias("__points"))
+    is_ref = F.col("__t") == "r"
+
+    def ref_share(cond):
+        return F.avg(F.when(is_ref, F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))))
+    t = F.col("__type")
+    out = refs.unionByName(evs).unionByName(pur).agg(
+        ref_share(is_exactly("__status", "converted")).alias("referral_conversion_rate"),
+        ref_share(F.col("__elig")).alias("eligible_rate"),
+        ref_share(F.col("__within")).alias("within_48h_rate"),
+        count_where(t == "receipt_scan_started").alias("scan_started"),
+        count_where(t == "receipt_scan_completed").alias("scan_completed"),
+        money_sum("__price").alias("purchase_spend"),
+        F.sum("__points").cast("long").alias("points_earned"))
+    return out.select("referral_conversion_rate", "eligible_rate", "within_48h_rate",
+                      "scan_started", "scan_completed",
+                      ratio("scan_completed", "scan_started").alias("scan_completion_rate"),
+                      "purchase_spend", "points_earned")
 
 
 # Child column -> parent key, checked over the staging tables.
