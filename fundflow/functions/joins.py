@@ -19,14 +19,28 @@ BROADCAST_MAX_ROWS = 2_000_000
 NULL_KEY_SPREAD = 64
 
 
+# Size checks already made in this process: (plan hash, input files, bound) -> [(plan, small)].
+_checked: dict[tuple, list[tuple[DataFrame, bool]]] = {}
+
+
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    for seen, small in _checked.get(key, []):
+        if seen.sameSemantics(df):
+            return small
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _checked.setdefault(key, []).append((df, small))
+    return small
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """df with a broadcast hint if it has at most max_rows rows, else df unchanged.
 
-    The check reads at most max_rows + 1 rows, so it stays cheap when df is large.
+    The check reads at most max_rows + 1 rows, so it stays cheap when df is large. Its answer
+    is kept for the same plan over the same input files, so queries that share a dimension
+    check it once; new or changed files make a new check.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _is_small(df, max_rows) else df
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
