@@ -57,3 +57,22 @@ def test_no_python_and_no_cartesian_product(spark, root, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
+
+
+def test_size_check_is_redone_when_files_change(spark, tmp_path):
+    from fundflow.functions.joins import small_side
+    path = str(tmp_path / "dim")
+    spark.range(3).write.parquet(path)
+    plan = small_side(spark.read.parquet(path), max_rows=5)._jdf.queryExecution()
+    assert "ResolvedHint (strategy=broadcast)" in plan.analyzed().toString()
+    spark.range(10).write.mode("append").parquet(path)
+    again = small_side(spark.read.parquet(path), max_rows=5)._jdf.queryExecution()
+    assert "broadcast" not in again.analyzed().toString()
+
+
+def test_library_does_not_import_the_entry_or_check_folders():
+    import pathlib
+    root = pathlib.Path(__file__).resolve().parent.parent / "fundflow"
+    for source in root.rglob("*.py"):
+        text = source.read_text()
+        assert "_checks" not in text and "__spark_entry__" not in text, source
