@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundflow.functions.columns import (
     hour_boundaries_between, reward_key, reward_type_from_payload,
 )
-from fundflow.functions.joins import left_join_nonnull, small_side
+from fundflow.functions.joins import join_splitting_hot_keys, left_join_nonnull, small_side
 from fundflow.operators.staging import with_staging
 
 MILESTONE_TYPES = {
@@ -49,16 +49,22 @@ def dim_user(stg_users: DataFrame, stg_schools: DataFrame) -> DataFrame:
 
 
 def fct_purchase(stg_purchases: DataFrame, stg_users: DataFrame,
-                 stg_products: DataFrame) -> DataFrame:
+                 stg_products: DataFrame, hot_buyers: DataFrame | None = None) -> DataFrame:
     """Each current receipt line with the buyer's school, product category and date.
 
     Unknown buyers and products are kept with NULLs. The user side is a shuffle join (users
-    grow with the data); products are broadcast after a size check.
+    grow with the data); products are broadcast after a size check. When `hot_buyers` (a
+    small set of user ids, see ``hot_keys``) is given, those buyers' lines join a broadcast
+    of their user rows instead of the shuffle, so no task receives a hot buyer's lines.
     """
     users = stg_users.select("user_id", F.col("school_id"))
     products = small_side(stg_products.select(
         "product_id", F.col("category").alias("product_category")))
-    with_school = stg_purchases.join(users, "user_id", "left")
+    if hot_buyers is None:
+        with_school = stg_purchases.join(users, "user_id", "left")
+    else:
+        with_school = join_splitting_hot_keys(stg_purchases, users, ["user_id"], "left",
+                                              hot=hot_buyers)
     with_product = with_school.join(products, "product_id", "left")
     return with_product.withColumn(
         "purchase_date", F.to_date("purchased_at")).select(*FCT_PURCHASE_COLUMNS)

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundflow.functions.joins import hot_keys
 from fundflow.operators import marts, staging
 from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, STAGING_TABLES
 from fundflow.sources import snapshots
@@ -24,6 +25,7 @@ class Warehouse:
         self.root = root
         self.strict = strict
         self._raw = dict(raw or {})
+        self._stored: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
@@ -70,7 +72,13 @@ class Warehouse:
 
     @cached_property
     def fct_purchase(self) -> DataFrame:
-        return marts.fct_purchase(self.stg_purchases, self.stg_users, self.stg_products)
+        hot = None
+        if "stg_purchases" in self._stored:
+            # Purchases read back from storage: finding the hot buyers costs a count and an
+            # aggregate over one column, instead of rebuilding the current rows twice more.
+            hot = hot_keys(self.stg_purchases, ["user_id"])
+        return marts.fct_purchase(self.stg_purchases, self.stg_users, self.stg_products,
+                                  hot_buyers=hot)
 
     @cached_property
     def fct_referral(self) -> DataFrame:
@@ -85,6 +93,7 @@ class Warehouse:
         instead of building them, so later tables are built from them."""
         for name, df in tables.items():
             self.__dict__[name] = df
+            self._stored.add(name)
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -76,3 +76,26 @@ def test_library_does_not_import_the_entry_or_check_folders():
     for source in root.rglob("*.py"):
         text = source.read_text()
         assert "_checks" not in text and "__spark_entry__" not in text, source
+
+
+def test_hot_buyer_lines_join_a_broadcast_and_keep_the_fact(spark):
+    from fundflow.functions.joins import hot_keys
+    from fundflow.operators import marts
+    when = dt.datetime(2024, 5, 1, 12, 0)
+    # One buyer holds 400 of 600 lines; others are spread, unknown or NULL.
+    purchases = spark.createDataFrame(
+        [(i, 7 if i < 400 else (None if i % 50 == 0 else 100 + i % 40 if i % 7 else 999),
+          1 + i % 3, 1, 2.5, 3, when, "Wednesday", 12) for i in range(600)],
+        "purchase_id long, user_id long, product_id long, quantity int, price_paid double, "
+        "points_earned int, purchased_at timestamp_ntz, day_of_week string, hour_of_day int")
+    users = spark.createDataFrame([(7, 1)] + [(100 + k, k % 5) for k in range(40)],
+                                  "user_id long, school_id long")
+    products = spark.createDataFrame([(1, "snacks"), (2, "drinks")],
+                                     "product_id long, category string")
+    hot = hot_keys(purchases, ["user_id"], share=0.1)
+    assert [r.user_id for r in hot.collect()] == [7]
+    plain = marts.fct_purchase(purchases, users, products)
+    split = marts.fct_purchase(purchases, users, products, hot_buyers=hot)
+    assert sorted(split.collect()) == sorted(plain.collect())
+    assert split.count() == 600
+    assert "BroadcastHashJoin [user_id" in plan_of(split)
