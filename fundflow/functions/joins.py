@@ -95,19 +95,22 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE,
 
 def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                             how: str = "inner", hot: DataFrame | None = None,
-                            share: float = HOT_KEY_SHARE, total: int | None = None
-                            ) -> DataFrame:
+                            share: float = HOT_KEY_SHARE, total: int | None = None,
+                            right_unique: bool = False) -> DataFrame:
     """Equi-join on keys where the left side may hold hot keys and the right side few rows
     per key (a dimension or an aggregate).
 
     Rows of hot keys are joined against a broadcast of the right side's rows for those keys,
     so no shuffle partition receives a hot key's rows; all other rows take the ordinary
-    shuffle join. `hot` (or the left row count, `total`) may be given when already known,
-    for example in a loop.
+    shuffle join. `hot` (from ``hot_keys``), or the left row count `total`, may be given when
+    already known, for example in a loop. With `right_unique` (at most one right row per
+    key) the right rows of the hot keys number at most the hot keys, so they are broadcast
+    without a size check.
     """
     keys = list(keys)
     hot = F.broadcast(hot_keys(left, keys, share, total) if hot is None else hot)
     left_hot = left.join(hot, keys, "left_semi")
     left_cold = left.join(hot, keys, "left_anti")
-    right_hot = small_side(right.join(hot, keys, "left_semi"))
+    right_hot = right.join(hot, keys, "left_semi")
+    right_hot = F.broadcast(right_hot) if right_unique else small_side(right_hot)
     return left_hot.join(right_hot, keys, how).unionByName(left_cold.join(right, keys, how))

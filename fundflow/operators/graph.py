@@ -97,20 +97,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each round every node takes the smallest label among itself and its neighbours, then
     jumps to its label's label, which halves long chains; rounds stop when no label changes.
     Messages from hub accounts (hot keys, found once before the loop) use a broadcast of the
-    hubs' labels; the label-of-label lookup, keyed by labels that many nodes share, relies on
-    adaptive execution splitting its skewed partitions.
+    hubs' labels. The label-of-label lookup is keyed by labels, which every node of a large
+    component shares: labels held by at least 1% of the nodes in the previous round are
+    looked up in a broadcast of their (at most 100) rows. Any choice of hot labels gives the
+    same result; the previous round's names those of the current round closely.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     edges = edges.withColumnRenamed("a", "node").checkpoint()
     hubs = hot_keys(edges, ["node"]).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    n_nodes = labels.count()
     while True:
         msgs = (join_splitting_hot_keys(edges, labels, ["node"], hot=hubs)
                 .select(F.col("b").alias("node"), F.col("label")))
         best = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        new = (best.join(hop, "label", "left")
+        hot_labels = hot_keys(labels, ["label"], total=n_nodes)
+        new = (join_splitting_hot_keys(best, hop, ["label"], "left", hot=hot_labels,
+                                       right_unique=True)
                .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
                .checkpoint())
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")

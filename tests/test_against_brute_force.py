@@ -141,6 +141,39 @@ def test_fraud_ring_components_union_find(spark):
                    5: (5, 4), 6: (5, 4), 100: (5, 4), 101: (5, 4)}
 
 
+def test_connected_components_with_a_giant_component_union_find(spark):
+    rng = random.Random(11)
+    ids = rng.sample(range(1, 5000), 400)
+    # A long chain in random id order (one component holding most nodes, so its label is
+    # hot), a star around one hub, small random pieces and isolated nodes.
+    pairs = list(zip(ids[:200], ids[1:201]))
+    pairs += [(ids[210], ids[k]) for k in range(211, 300)]
+    pairs += [(ids[rng.randrange(300, 380)], ids[rng.randrange(300, 380)]) for _ in range(40)]
+    pairs += [(ids[5], ids[250])]
+    nodes = spark.createDataFrame([(i,) for i in ids], "node long")
+    edges = spark.createDataFrame([(a, b) for a, b in pairs if a != b], "a long, b long")
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    got = {r["node"]: r["component"] for r in graph.connected_components(nodes, both).collect()}
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for i in ids:
+        members[find(i)].append(i)
+    want = {i: min(m) for m in members.values() for i in m}
+    assert got == want
+    assert max(len(m) for m in members.values()) > 250
+
+
 def test_incremental_batches_equal_one_pass(spark, tmp_path):
     U = dt.timezone.utc
 
