@@ -99,3 +99,13 @@ def test_hot_buyer_lines_join_a_broadcast_and_keep_the_fact(spark):
     assert sorted(split.collect()) == sorted(plain.collect())
     assert split.count() == 600
     assert "BroadcastHashJoin [user_id" in plan_of(split)
+
+
+def test_stored_purchases_take_the_hot_buyer_split(spark, root, tmp_path):
+    built = Warehouse(spark, root)
+    path = str(tmp_path / "stg_purchases")
+    built.stg_purchases.write.parquet(path)
+    stored = Warehouse(spark, root).use({"stg_purchases": spark.read.parquet(path)})
+    assert "Union" in plan_of(stored.fct_purchase)
+    assert "Union" not in plan_of(built.fct_purchase)
+    assert sorted(stored.fct_purchase.collect()) == sorted(built.fct_purchase.collect())
