@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = edges.join(lowest, "a").filter("b <> low").select(
         F.col("b").alias("a"), F.col("low").alias("b"))
     return _directed(moved.union(lowest))
+
+
+def lowest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that each of n places reaches over the pairs (a, b)."""
+    low = np.arange(n)
+    while True:
+        new = low.copy()
+        np.minimum.at(new, a, low[b])
+        np.minimum.at(new, b, low[a])
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new

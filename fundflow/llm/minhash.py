@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.components import connected_components
+from fundflow.llm.components import connected_components, lowest_reached
 from fundflow.llm.hashing import BASE, mix, powers
 from fundflow.llm.shingles import shingle_set
 from fundflow.llm.tables import stored
@@ -21,6 +21,9 @@ ROWS = 6
 SHINGLES_AT_ONCE = 1 << 16
 # Steps after which the permutations of the shingles still needed are written out in full.
 WRITTEN_OUT_AFTER = 8
+# Texts in one tile of a cluster, and shingles by which two tiles are compared at a time.
+TILE_ROWS = 256
+SHINGLES_A_SLICE = 1 << 14
 
 
 def signatures(shingles: np.ndarray, owner: np.ndarray, sets: int, size: int) -> np.ndarray:
@@ -131,6 +134,48 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
             .filter(F.col("shared") * 100 >= F.col("united") * percent).select("a", "b"))
 
 
+def _links_within(clusters: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare all texts of each cluster (id, component_id); return links that join the same groups.
+
+    A cluster is dealt into tiles of about TILE_ROWS texts. Each pair of tiles is one group, which
+    returns at most a row for each of its texts.
+    """
+    tiles = clusters.groupBy("component_id").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("tiles"))
+    own = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    dealt = (clusters.join(tiles, "component_id").join(texts, "id")
+             .withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+             .select("component_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "id", "text"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("id").to_numpy()
+        sets = [shingle_set(x.as_py(), width) for x in table.column("text")]
+        shared = _shared_counts(sets)
+        sizes = np.diag(shared)
+        a, b = np.nonzero(shared * 100 >= (sizes[:, None] + sizes - shared) * percent)
+        low = lowest_reached(len(ids), a, b)
+        joined = low != np.arange(len(ids))
+        return pa.table({"a": ids[joined], "b": ids[low[joined]]})
+
+    return stored(dealt.groupBy("component_id", "low", "high").applyInArrow(compare, "a long, b long"), "links")
+
+
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common, a slice of all shingles at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for first in range(0, int(place[-1]) + 1, SHINGLES_A_SLICE):
+        a, b = np.searchsorted(place, (first, first + SHINGLES_A_SLICE))
+        holds = np.zeros((len(sets), SHINGLES_A_SLICE), dtype=np.float32)
+        holds[owner[a:b], place[a:b] - first] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return shared
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents whose word shingles are at least `percent` % similar (Jaccard).
@@ -141,8 +186,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     1. Documents with equal shingle sets are one class, named by its smallest id.
     2. SuperMinHash signatures of the classes are cut into bands. Classes that share a band are
        candidates. Each is compared with the smallest class of its band, on whole texts.
-    3. Only classes of one band that are still in different groups are then compared with each
-       other, so a group of many copies costs one comparison a copy and no link is lost.
+    3. Bands whose classes are still in different groups are then compared in full, in tiles, so no
+       link is lost. Most groups of copies are complete before that, at one comparison a copy.
     4. Verified links are joined to groups by distributed union-find.
 
     A NULL or blank text has no shingles and links with nothing. A row without an id is returned
@@ -166,18 +211,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .distinct(), whole, width, percent), "links")
 
     group = connected_components(links)
-    placed = (met.join(group, "id", "left")
-              .select("band", "id", F.coalesce("component_id", "id").alias("group")))
-    mixed = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    apart = placed.join(mixed.filter("low < high").select("band"), "band")
-    other = apart.select("band", F.col("id").alias("b"), F.col("group").alias("other"))
-    rest = (apart.withColumnRenamed("id", "a").join(other, "band")
-            .filter("a < b and group <> other").select("a", "b").distinct()
-            .join(met.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(),
-                  ["a", "b"], "left_anti"))
-    more = stored(_verified(rest, whole, width, percent), "links")
-    if not more.isEmpty():
-        group = connected_components(links.union(more))
+    placed = met.join(group, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("group"))
+    mixed = placed.groupBy("band").agg(F.min("id").alias("first"), F.min("group").alias("low"),
+                                       F.max("group").alias("high")).filter("low < high")
+    apart = connected_components(placed.join(mixed, "band").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    links = links.union(_links_within(apart, whole, width, percent))
+    group = connected_components(links)
 
     grouped = (classes.join(group, classes["rep"] == group["id"], "left")
                .select("set_key", F.coalesce("component_id", "rep").alias("component")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.components import connected_components
+from fundflow.llm.components import connected_components, lowest_reached
 from fundflow.llm.tables import stored
 from fundflow.llm.vectors import is_finite, matrix
 
@@ -84,19 +84,6 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(axis=1, keepdims=True))
 
 
-def _joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest place that each of n places reaches over the pairs (a, b)."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def near_duplicate_vectors(rows: DataFrame, limit: float = 0.93, id_col: str = "vec_id",
                            vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links between vectors of equal label whose cosine is at least `limit`.
@@ -212,4 +199,4 @@ def _compare(index: Quantiser, at: int, members: pa.Table, seekers: pa.Table, wi
     links = np.zeros(len(nodes))
     np.add.at(links, a, members.column("copies").to_numpy()[m])
     np.add.at(links, b, seekers.column("copies").to_numpy()[s])
-    return [nodes, links, nodes[_joined(len(nodes), a, b)]]
+    return [nodes, links, nodes[lowest_reached(len(nodes), a, b)]]
