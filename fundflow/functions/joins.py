@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped to every executor instead of shuffled.
@@ -49,10 +49,11 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str
     """Left join on equal keys in which rows with a NULL key do not pile up in one task.
 
     A NULL key matches nothing, yet hashing sends every such row to the same shuffle
-    partition. The join key is a struct of the keys and a salt: 0 on the right and for left
-    rows with a key, and 1..spread (a hash of the row, so retries give the same value) for
-    left rows with a NULL key, which therefore spread over many partitions and still match
-    nothing. One join, one scan of each side.
+    partition. The keys are joined together with a salt: 0 on the right and for left rows with
+    a key, and 1..spread (a hash of the row, so retries give the same value) for left rows with
+    a NULL key, which therefore spread over many partitions and still match nothing. The
+    right's salt is written as a hash modulo 1, which Spark does not fold into a constant. As the
+    keys stay plain columns, a join whose columns nobody reads is dropped from the plan.
 
     Output columns: all of left, then right's columns other than its keys. Right must have at
     most one row per key for the row count of left to be kept.
@@ -65,27 +66,34 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str
         has_null = has_null | F.col(k).isNull()
     salt = F.when(has_null, F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
                                               F.lit(spread))).otherwise(F.lit(0)).cast("int")
-    salted = left.withColumn("__lkey", F.struct(*[F.col(k).alias(f"k{i}")
-                                                   for i, k in enumerate(left_keys)],
-                                                 salt.alias("salt")))
-    renamed = right.select(F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(right_keys)],
-                                    F.lit(0).alias("salt")).alias("__rkey"), *extra)
-    cond = salted["__lkey"] == renamed["__rkey"]
+    salted = left.withColumn("__salt", salt)
+    renamed = right.select(*[F.col(k).alias(f"__right_{i}") for i, k in enumerate(right_keys)], *extra) \
+        .withColumn("__right_salt", F.pmod(F.xxhash64(*[F.col(f"__right_{i}") for i in range(len(right_keys))]),
+                                           F.lit(1)).cast("int"))
+    cond = salted["__salt"] == renamed["__right_salt"]
+    for i, k in enumerate(left_keys):
+        cond = cond & (salted[k] == renamed[f"__right_{i}"])
     return (salted.join(renamed, cond, "left")
             .select(*[salted[c] for c in left.columns], *[renamed[c] for c in extra]))
 
 
-# A key is hot when it holds at least this share of a join side's rows.
+# A key is hot when it holds at least this share of a join side's rows, or so many times the rows
+# of an average shuffle partition, whichever is less.
 HOT_KEY_SHARE = 0.01
+HOT_KEY_PARTITIONS = 5
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE,
+def hot_share(spark: SparkSession) -> float:
+    return min(HOT_KEY_SHARE, HOT_KEY_PARTITIONS / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float | None = None,
              total: int | None = None) -> DataFrame:
     """Keys holding at least `share` of df's rows: at most 1/share of them, so the result is
     small by construction. Counted with map-side combine; NULL keys are left out. Pass the
     row count as `total` when it is already known."""
     total = df.count() if total is None else total
-    threshold = max(2, int(total * share))
+    threshold = max(2, int(total * (hot_share(df.sparkSession) if share is None else share)))
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -95,7 +103,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE,
 
 def join_splitting_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                             how: str = "inner", hot: DataFrame | None = None,
-                            share: float = HOT_KEY_SHARE, total: int | None = None,
+                            share: float | None = None, total: int | None = None,
                             right_unique: bool = False) -> DataFrame:
     """Equi-join on keys where the left side may hold hot keys and the right side few rows
     per key (a dimension or an aggregate).

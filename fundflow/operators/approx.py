@@ -1,8 +1,7 @@
 """Approximate monitors for very large event and referral volumes.
 
-* Daily active users use Spark's HyperLogLog++ sketch per day, so a day's distinct users are
-  never shuffled; days whose estimate is small are recounted exactly, which costs little
-  because those days are small, and makes small counts exact.
+* Daily active users use a theta sketch per day, so a day's distinct users are never shuffled.
+  Days with few users fit the sketch whole and are exact.
 * The heaviest referrers are counted per referrer with map-side combine: each task ships one
   partial count per referrer it saw, so a burst from one account never concentrates raw rows.
   The counts are exact, which is within any stated count error.
@@ -13,25 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.functions.joins import small_side
 from fundflow.operators.staging import with_staging
 
-# Relative standard deviation of the per-day sketch; 1% keeps errors well under 5%.
-DAU_SKETCH_RSD = 0.01
-# Days whose sketch estimate is at most this many users are recounted exactly.
-DAU_EXACT_BELOW = 2000
-
-
-def approx_daily_active_users(stg_events: DataFrame, rsd: float = DAU_SKETCH_RSD,
-                              exact_below: int = DAU_EXACT_BELOW) -> DataFrame:
-    ev = stg_events.filter(F.col("event_at").isNotNull()).select(
-        F.to_date("event_at").alias("d"), "user_id")
-    sketch = ev.groupBy("d").agg(F.approx_count_distinct("user_id", rsd).alias("est"))
-    small_days = sketch.filter(F.col("est") <= exact_below).select("d")
-    exact = (ev.join(small_side(small_days), "d", "left_semi")
-             .groupBy("d").agg(F.countDistinct("user_id").alias("exact")))
-    return (sketch.join(exact, "d", "left")
-            .select("d", F.coalesce("exact", "est").cast("long").alias("active_users")))
+# Binary logarithm of the entries of each day's sketch: exact up to 2**14 users, within about 1%
+# beyond.
+DAU_SKETCH_SIZE = 14
+
+
+def approx_daily_active_users(stg_events: DataFrame, size: int = DAU_SKETCH_SIZE) -> DataFrame:
+    """Different users of each day, from one theta sketch a day."""
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", size))
+    return (stg_events.filter(F.col("event_at").isNotNull())
+            .groupBy(F.to_date("event_at").alias("d")).agg(F.coalesce(users, F.lit(0)).alias("active_users")))
 
 
 def approx_top_referrers(stg_referrals: DataFrame, k: int = 15) -> DataFrame:

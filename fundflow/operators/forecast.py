@@ -8,6 +8,7 @@ an array literal.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,6 +45,9 @@ def forecast_baseline(fct_referral: DataFrame, by: Sequence[str] = ()) -> DataFr
         count_where(F.col("status") == "converted").alias("historical_conversions"))
 
 
+# Multiples of the mean waiting time after which an award's share no longer shows in a double.
+DECAYED_AFTER = 40
+
 # Largest scenario grid accepted: scenarios are parameters, not data.
 MAX_SCENARIOS = 10_000
 
@@ -105,31 +109,31 @@ def daily_reward_forecast(fct_rewards: DataFrame, redeem_rate: float = 0.75,
     """Per day from the first award to the last award plus the horizon: awards to date,
     expected and actual redemptions, and expected outstanding liability.
 
-    Awards are first counted per award date; the day axis holds one row per calendar day. The
-    expected value sum_a n_a * (1 - exp(-(d - a)/tau)) is n(d) - exp(-t_d/tau) * S(d) with
-    S(d) the running sum of n_a * exp(t_a/tau), t measured in days from the first award, so
-    it is two running sums over the day axis instead of a join of every day with every
-    earlier day.
+    Awards are first counted per award date; the day axis holds one row per calendar day.
+    Awards still waiting on day d are n_a * exp(-(d - a) / tau) summed over award dates a. Each
+    award date adds its share to the days that follow, until that is too small for a double to
+    show. A redemption dated before the first award counts from the first day on.
     """
     tau = float(avg_days_to_redeem)
     dated = fct_rewards.filter(F.col("awarded_at").isNotNull()).select(
         F.to_date("awarded_at").alias("a"), F.to_date("redeemed_at").alias("r"))
     awards = dated.groupBy(F.col("a").alias("d")).agg(F.count(F.lit(1)).alias("n_award"))
+    bounds = dated.agg(F.min("a").alias("lo"), F.max("a").alias("hi"), F.min("r").alias("first"))
     redeems = (dated.filter(F.col("r").isNotNull()).groupBy(F.col("r").alias("d"))
                .agg(F.count(F.lit(1)).alias("n_redeem")))
-    bounds = dated.agg(F.min("a").alias("lo"), F.max("a").alias("hi"))
-    axis = bounds.filter(F.col("lo").isNotNull()).select(
-        "lo", F.explode(F.sequence("lo", F.date_add("hi", forecast_days))).alias("d"))
-    t = F.datediff("d", "lo").cast("double")
+    ages = F.sequence(F.lit(0), F.lit(math.ceil(DECAYED_AFTER * tau)))
+    waiting = (awards.select("d", "n_award", F.explode(ages).alias("age"))
+               .groupBy(F.date_add("d", F.col("age")).alias("d"))
+               .agg(F.sum(F.col("n_award") * F.exp(-F.col("age") / tau)).alias("waiting")))
+    axis = bounds.filter(F.col("lo").isNotNull()).select("lo", F.explode(
+        F.sequence(F.least("lo", "first"), F.date_add("hi", forecast_days))).alias("d"))
     w = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = (axis.join(awards, "d", "left").join(redeems, "d", "left")
-            .select("d", t.alias("t"), F.coalesce("n_award", F.lit(0)).alias("n_award"),
-                    F.coalesce("n_redeem", F.lit(0)).alias("n_redeem"))
-            .withColumn("awards_to_date", F.sum("n_award").over(w).cast("long"))
-            .withColumn("redeemed_to_date", F.sum("n_redeem").over(w).cast("long"))
-            .withColumn("s", F.sum(F.col("n_award") * F.exp(F.col("t") / tau)).over(w)))
-    expected = (F.lit(reward_amount * redeem_rate)
-                * (F.col("awards_to_date") - F.exp(-F.col("t") / tau) * F.col("s")))
+    days = (axis.join(awards, "d", "left").join(redeems, "d", "left").join(waiting, "d", "left")
+            .select("d", "lo", F.coalesce("waiting", F.lit(0.0)).alias("waiting"),
+                    F.sum(F.coalesce("n_award", F.lit(0))).over(w).cast("long").alias("awards_to_date"),
+                    F.sum(F.coalesce("n_redeem", F.lit(0))).over(w).cast("long").alias("redeemed_to_date"))
+            .filter("d >= lo"))
+    expected = F.lit(reward_amount * redeem_rate) * (F.col("awards_to_date") - F.col("waiting"))
     return days.select(
         "d", "awards_to_date", expected.alias("expected_redeemed"),
         (F.lit(reward_amount) * F.col("redeemed_to_date")).alias("actual_redeemed"),

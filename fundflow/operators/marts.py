@@ -99,16 +99,12 @@ def fct_referral(stg_referrals: DataFrame, stg_events: DataFrame, stg_purchases:
     firsts = first_purchase(stg_purchases).withColumnRenamed("user_id", "referred_user_id")
     r = left_join_nonnull(stg_referrals, milestones, ["referral_id", "referred_user_id"])
     r = left_join_nonnull(r, firsts, ["referred_user_id"])
-    h = hour_boundaries_between("install_at", "referral_applied_at")
-    both = F.col("install_at").isNotNull() & F.col("referral_applied_at").isNotNull()
-    within = F.when(both, h <= F.lit(window_hours))
-    eligible = (F.when(F.col("status").isNotNull() & (F.col("status") != F.lit("converted")),
-                       F.lit(False))
-                .when(F.col("onboarding_completed_at").isNull(), F.lit(False))
-                .when(F.col("qualifying_action_at").isNull(), F.lit(False))
-                .when(~both, F.lit(False))
-                .when(h > F.lit(window_hours), F.lit(False))
-                .otherwise(F.lit(True)))
+    within = hour_boundaries_between("install_at", "referral_applied_at") <= F.lit(window_hours)
+    # An unknown status does not stand in the way; an unknown time does.
+    eligible = (F.coalesce(F.col("status") == "converted", F.lit(True))
+                & F.col("onboarding_completed_at").isNotNull()
+                & F.col("qualifying_action_at").isNotNull()
+                & F.coalesce(F.col("within_48h_window"), F.lit(False)))
     return (r.withColumn("qualifying_action_at", F.least("first_purchase_at", "school_linked_at"))
             .withColumn("within_48h_window", within)
             .withColumn("eligible_referral", eligible)
@@ -196,27 +192,20 @@ SELECT user_id, min(purchased_at) AS first_purchase_at FROM stg_purchases GROUP
 FIRST_PURCHASE_SQL = with_staging(_FIRST_PURCHASE_BODY, "stg_purchases")
 
 _FCT_REFERRAL_BODY = """
+WITH timed AS (
+  SELECT r.*, m.* EXCLUDE (referral_id, user_id), f.first_purchase_at,
+    list_min([f.first_purchase_at, m.school_linked_at]) AS qualifying_action_at,
+    date_diff('hour', m.install_at, m.referral_applied_at) <= 48 AS within_48h_window
+  FROM stg_referrals r
+  LEFT JOIN milestones m ON (m.referral_id, m.user_id) = (r.referral_id, r.referred_user_id)
+  LEFT JOIN first_purchases f ON f.user_id = r.referred_user_id)
 SELECT referral_id, referrer_user_id, referred_email, referred_user_id, referral_code, sent_at,
   converted_at, status, install_at, referral_applied_at, onboarding_completed_at,
-  school_linked_at, first_purchase_at, qualifying_action_at,
-  CASE WHEN install_at IS NULL OR referral_applied_at IS NULL THEN NULL ELSE h <= 48 END
-    AS within_48h_window,
-  CASE WHEN status IS NOT NULL AND status <> 'converted' THEN false
-       WHEN onboarding_completed_at IS NULL THEN false
-       WHEN qualifying_action_at IS NULL THEN false
-       WHEN install_at IS NULL OR referral_applied_at IS NULL THEN false
-       WHEN h > 48 THEN false ELSE true END AS eligible_referral
-FROM (
-  SELECT r.*, m.install_at, m.referral_applied_at, m.onboarding_completed_at, m.school_linked_at,
-    f.first_purchase_at,
-    CASE WHEN f.first_purchase_at IS NULL THEN m.school_linked_at
-         WHEN m.school_linked_at IS NULL THEN f.first_purchase_at
-         ELSE least(f.first_purchase_at, m.school_linked_at) END AS qualifying_action_at,
-    (CAST(m.referral_applied_at AS DATE) - CAST(m.install_at AS DATE)) * 24
-      + hour(m.referral_applied_at) - hour(m.install_at) AS h
-  FROM stg_referrals r
-  LEFT JOIN milestones m ON r.referral_id = m.referral_id AND r.referred_user_id = m.user_id
-  LEFT JOIN first_purchases f ON r.referred_user_id = f.user_id)"""
+  school_linked_at, first_purchase_at, qualifying_action_at, within_48h_window,
+  ifnull(status = 'converted', true) AND ifnull(within_48h_window, false)
+    AND onboarding_completed_at IS NOT NULL AND qualifying_action_at IS NOT NULL
+    AS eligible_referral
+FROM timed"""
 
 FCT_REFERRAL_SQL = with_staging(_FCT_REFERRAL_BODY, "stg_referrals", "stg_events",
                                 "stg_purchases", extra={"milestones": _MILESTONES_BODY,
@@ -230,15 +219,15 @@ FROM stg_events WHERE event_type IN ('reward_awarded', 'reward_redeemed')"""
 REWARD_EVENTS_SQL = with_staging(_REWARD_EVENTS_BODY, "stg_events")
 
 _FCT_REWARDS_BODY = """
-SELECT md5(CAST(a.referral_id AS VARCHAR) || '|' || CAST(a.user_id AS VARCHAR) || '|'
-    || coalesce(a.reward_type, '')) AS reward_id,
-  a.referral_id, a.user_id, a.reward_type, a.awarded_at, min(d.event_at) AS redeemed_at
-FROM (SELECT DISTINCT referral_id, user_id, reward_type, event_at AS awarded_at
-      FROM reward_events WHERE event_type = 'reward_awarded') a
-LEFT JOIN reward_events d ON d.event_type = 'reward_redeemed'
-  AND a.referral_id = d.referral_id AND a.user_id = d.user_id
-  AND coalesce(a.reward_type, '') = coalesce(d.reward_type, '')
-GROUP BY ALL"""
+WITH ledger AS (
+  SELECT *, min(event_at) FILTER (event_type = 'reward_redeemed') OVER same_reward AS first_redeemed
+  FROM reward_events
+  WINDOW same_reward AS (PARTITION BY referral_id, user_id, ifnull(reward_type, '')))
+SELECT DISTINCT
+  md5(printf('%d|%d|%s', referral_id, user_id, ifnull(reward_type, ''))) AS reward_id,
+  referral_id, user_id, reward_type, event_at AS awarded_at,
+  if(referral_id IS NULL OR user_id IS NULL, NULL, first_redeemed) AS redeemed_at
+FROM ledger WHERE event_type = 'reward_awarded'"""
 
 FCT_REWARDS_SQL = with_staging(_FCT_REWARDS_BODY, "stg_events",
                                extra={"reward_events": _REWARD_EVENTS_BODY})

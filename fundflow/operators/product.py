@@ -60,24 +60,13 @@ def event_time_bounds(stg_events: DataFrame) -> DataFrame:
 def default_date_range(stg_events: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """The dates of the earliest and latest event: one small aggregate read back."""
     row = event_time_bounds(stg_events).first()
-    lo, hi = row["min_dt"], row["max_dt"]
-    return (lo.date() if lo else None, hi.date() if hi else None)
-
-
-def _range_or_default(stg_events, start, end):
-    if start is None or end is None:
-        lo, hi = default_date_range(stg_events)
-        start = lo if start is None else start
-        end = hi if end is None else end
-    return start, end
+    return tuple(t.date() if t else None for t in row)
 
 
 def engagement_funnel(stg_events: DataFrame, start=None, end=None) -> DataFrame:
     """Counts of opens, incentive views, scans started and completed in [start, end]."""
-    start, end = _range_or_default(stg_events, start, end)
     t = F.col("event_type")
-    evs = stg_events.filter(_date_range("event_at", start, end)) if start is not None \
-        else stg_events.filter(F.lit(False))
+    evs = stg_events.filter(_date_range("event_at", start, end))
     return evs.agg(count_where(t == "app_open").alias("app_opens"),
                    count_where(t == "incentive_viewed").alias("incentive_views"),
                    count_where(t == "receipt_scan_started").alias("scan_started"),
@@ -95,10 +84,8 @@ def funnel_rates(funnel: DataFrame) -> DataFrame:
 
 
 def daily_activity(stg_events: DataFrame, start=None, end=None) -> DataFrame:
-    start, end = _range_or_default(stg_events, start, end)
     t = F.col("event_type")
-    evs = stg_events.filter(_date_range("event_at", start, end)) if start is not None \
-        else stg_events.filter(F.lit(False))
+    evs = stg_events.filter(_date_range("event_at", start, end))
     return (evs.groupBy(F.to_date("event_at").alias("d"))
             .agg(count_where(t == "app_open").alias("app_opens"),
                  count_where(t == "receipt_scan_started").alias("scan_started"),

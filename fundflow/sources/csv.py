@@ -18,6 +18,9 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "encoding": "UTF-8",
+    # Blanks around a value are part of it.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",

@@ -135,9 +135,9 @@ def query_published(spark: SparkSession, root: str, sql: str,
 
     The current run is resolved once, so every table the query reads comes from the same
     snapshot even if a newer run is published meanwhile. Parameters are bound, not formatted
-    into the text.
+    into the text. The text is read as a subquery, so a statement that is not a query is refused.
     """
     run_id = current_run(spark, root)
     for name, path in committed_tables(spark, root, run_id).items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    return spark.sql(f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)", args=args or {})

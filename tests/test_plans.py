@@ -44,7 +44,7 @@ def test_null_referred_users_are_salted(spark, root):
         text = plan_of(jobs.fct_referral(spark, root))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin [__lkey" in text
+    assert "SortMergeJoin [__salt" in text
 
 
 @pytest.mark.parametrize("name", [
