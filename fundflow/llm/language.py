@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.llm.hashing import BASE, mix
+from fundflow.llm.tables import stored
 
 # Labelled texts from which each language is learned, at most, and n-grams kept for each.
 SAMPLE = 2000
@@ -107,9 +108,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     Rows without a text or a label teach nothing. The driver gets at most GRAMS n-gram hashes for
     each language.
     """
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(
+        "lang is not null and text is not null")
+    # Lets about twice the sample of each language through, so that no task gets all its texts.
+    chance = stored(texts.groupBy("lang").agg((2 * sample / F.count(F.lit(1))).alias("chance")), "languages")
+    drawn = F.shiftrightunsigned(F.xxhash64("text"), 1) / float(1 << 63)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    texts = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-             .filter("lang is not null and text is not null")
+    texts = (texts.join(chance, "lang").filter(drawn < F.col("chance"))
              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
