@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.columns import utc_wall_clock
 from fundflow.operators import (
-    activity, approx, features, forecast, graph, marts, network, product, programme, quality,
-    referrals, runs, scd, staging, trust,
+    activity, alerts, approx, features, forecast, graph, marts, network, product, programme, quality,
+    referrals, releases, runs, scd, staging, trust,
 )
 from fundflow.plans import incremental, layers, nightly
 from fundflow.plans.warehouse import Warehouse
-from fundflow.schemas import RAW_SCHEMAS
+from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
 from fundflow.sources import csv as csv_source
 from fundflow.sources import raw as raw_source
 from fundflow.sources import snapshots
@@ -369,6 +369,21 @@ def drift_summary(spark: SparkSession, root: str) -> DataFrame:
     return runs.drift_summary(schema_drift(spark, root))
 
 
+def run_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """What went wrong in each run: failed steps and tests, broken schemas, unusually slow steps."""
+    return alerts.run_alerts(_wh(spark, root).raw("run_manifests"), run_steps(spark, root),
+                             test_results(spark, root), schema_drift(spark, root))
+
+
+def release_diff(spark: SparkSession, root: str,
+                 loaded_before: dt.datetime = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Compare the marts of all deliveries with those of the deliveries before a load time."""
+    new = _wh(spark, root)
+    old = Warehouse(spark, root, raw={
+        name: new.raw(name).filter(F.col("_ingested_at") < F.lit(loaded_before)) for name in DOMAIN_KEYS})
+    return releases.release_diff(old.table, new.table)
+
+
 # Engagement and growth facts
 def user_day_activity(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
@@ -512,9 +527,11 @@ def query_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activation_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which features go with activation and retention. They are stored, as fitting reads them often."""
     wh = _wh(spark, root)
-    return features.activation_drivers(
-        features.user_features(wh.stg_users, wh.stg_events, wh.stg_referrals))
+    path = join_path(new_work_folder(spark, "features"), "user_features")
+    features.user_features(wh.stg_users, wh.stg_events, wh.stg_purchases).write.parquet(path)
+    return features.activation_drivers(spark.read.parquet(path))
 
 
 def user_profile_scd2(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
+from fundflow.sources.raw import raw_path
+from fundflow.sources.workspace import join_path
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -41,11 +45,12 @@ def csv_export(df: DataFrame, path: str) -> bool:
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by csv_export (or delivered the same way) with a declared schema.
 
-    Quoted fields may span lines. Malformed rows fail the read instead of becoming NULLs.
+    Quoted fields may span lines. A file whose header differs from the schema, or a value that does
+    not fit its type, fails the read instead of becoming NULL.
     A path with nothing written (an empty table's export) reads as no rows.
     """
     try:
-        return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+        return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false")
                 .option("mode", "FAILFAST").schema(schema).csv(path))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -64,3 +69,31 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
                                              if f.name != "_ingested_at"]))
     stamp = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     return df.withColumn("_ingested_at", stamp)
+
+
+def column_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, NULLs, distinct values, and code points in all its texts."""
+    figures = [F.struct(
+        F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col(f.name).isNull()).alias("null_count"),
+        F.count_distinct(f.name).alias("distinct_count"),
+        (F.coalesce(F.sum(F.length(f.name).cast("long")), F.lit(0)) if f.dataType == T.StringType()
+         else F.lit(None)).cast("long").alias("text_length")) for f in df.schema.fields]
+    return df.agg(F.array(*figures).alias("figures")).select(
+        F.lit(name).alias("table_name"), F.inline("figures"))
+
+
+def load_csv_tables(spark: SparkSession, source_root: str, target_root: str, ingested_at) -> DataFrame:
+    """Load the domain tables from CSV deliveries into the raw layer, and profile what it then holds.
+
+    source_root has a folder or file NAME.csv for each table, without a load time. All rows, repeated
+    ones included, get the one load time ingested_at. A failing table stops the load.
+    """
+    out = None
+    for name in DOMAIN_KEYS:
+        loaded = csv_ingest(spark, join_path(source_root, f"{name}.csv"), RAW_SCHEMAS[name], ingested_at)
+        path = raw_path(target_root, name)
+        loaded.write.mode("errorifexists").parquet(path)
+        profile = column_profile(spark.read.schema(RAW_SCHEMAS[name]).parquet(path), name)
+        out = profile if out is None else out.unionByName(profile)
+    return out
