@@ -27,6 +27,8 @@ RETENTION_FROM, RETENTION_TO = 28, 56
 STRAY_TIMES = 0.001
 # Holds back the weights of values that few members have.
 PENALTY = 0.01
+# Each step of the fit is a pass over the members; beyond this, weights change in the third place.
+TOLERANCE = 1e-4
 
 PROFILE = ("user_type", "marketing_channel", "is_verified", "has_school", "has_device")
 BEHAVIOUR = ("opens", "incentive_views", "scans_started", "scans_completed", "purchases")
@@ -89,7 +91,7 @@ def _weights(members: DataFrame) -> list[tuple[str, str, float, float]]:
         OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=False),
         VectorAssembler(inputCols=coded, outputCol="features")]).fit(members)
     vectors = encoder.transform(members).select("features", *LABELS)
-    fitted = [LogisticRegression(labelCol=label, regParam=PENALTY, standardization=False).fit(vectors)
+    fitted = [LogisticRegression(labelCol=label, regParam=PENALTY, standardization=False, tol=TOLERANCE).fit(vectors)
               .coefficients.toArray().tolist() for label in LABELS]
     names = [(f, value) for f, values in zip(FEATURES, encoder.stages[0].labelsArray) for value in values]
     return [(*name, *weights) for name, *weights in zip(names, *fitted)]
