@@ -1,7 +1,7 @@
 """Join helpers that keep shuffles bounded.
 
-* ``small_side`` broadcasts a dimension only after checking it is below a row bound; beyond the
-  bound the join is left to Spark's shuffle join (and to AQE, which may still broadcast it).
+* ``small_side`` broadcasts a dimension only after checking its size in bytes; beyond the bound
+  the join is left to Spark's shuffle join (and to AQE, which may still broadcast it).
 * ``left_join_nonnull`` spreads rows whose join key is NULL over many shuffle partitions: in a
   left join they can match nothing, yet all of them would hash to one partition.
 """
@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in bytes, that is shipped to every executor instead of shuffled.
+BROADCAST_MAX_BYTES = 64 << 20
 # Number of shuffle keys over which rows with a NULL join key are spread.
 NULL_KEY_SPREAD = 64
 
@@ -23,24 +23,27 @@ NULL_KEY_SPREAD = 64
 _checked: dict[tuple, list[tuple[DataFrame, bool]]] = {}
 
 
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+def _is_small(df: DataFrame, max_bytes: int) -> bool:
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_bytes)
     for seen, small in _checked.get(key, []):
         if seen.sameSemantics(df):
             return small
-    small = df.limit(max_rows + 1).count() <= max_rows
+    # A row takes 8 bytes for itself and for each column, and the length of its texts.
+    text = F.octet_length(F.concat_ws("", *[F.col(c).cast("string") for c in df.columns]))
+    size = df.agg(F.sum(text + 8 * (1 + len(df.columns)))).first()[0] or 0
+    small = size <= max_bytes
     _checked.setdefault(key, []).append((df, small))
     return small
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df with a broadcast hint if it has at most max_rows rows, else df unchanged.
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """df with a broadcast hint if it has at most max_bytes bytes, else df unchanged.
 
-    The check reads at most max_rows + 1 rows, so it stays cheap when df is large. Its answer
-    is kept for the same plan over the same input files, so queries that share a dimension
-    check it once; new or changed files make a new check.
+    The size is one sum, added up where the rows are. The answer is kept for the same plan over
+    the same input files, so queries that share a dimension check it once; new or changed files
+    make a new check.
     """
-    return F.broadcast(df) if _is_small(df, max_rows) else df
+    return F.broadcast(df) if _is_small(df, max_bytes) else df
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_keys: Sequence[str],

@@ -2,8 +2,7 @@
 
 A scenario grid (conversion rate, redemption rate, redemption delay, reward amount, horizon)
 is applied to the referral baseline, optionally per segment, so one job evaluates a whole
-grid of scenarios. The grid is parameters of bounded size, attached to every baseline row as
-an array literal.
+grid of scenarios.
 """
 
 from __future__ import annotations
@@ -48,34 +47,24 @@ def forecast_baseline(fct_referral: DataFrame, by: Sequence[str] = ()) -> DataFr
 # Multiples of the mean waiting time after which an award's share no longer shows in a double.
 DECAYED_AFTER = 40
 
-# Largest scenario grid accepted: scenarios are parameters, not data.
-MAX_SCENARIOS = 10_000
-
-
-def _scenario_rows(scenario_table) -> list:
-    if isinstance(scenario_table, DataFrame):
-        rows = scenario_table.select(*[f.name for f in SCENARIO_SCHEMA.fields]) \
-            .limit(MAX_SCENARIOS + 1).collect()
-        rows = [tuple(r) for r in rows]
-    else:
-        rows = [tuple(r) for r in scenario_table]
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
-    return rows
+# Parts into which a scenario grid is dealt, so that a long one is worked on by many tasks.
+GRID_PARTS = 32
 
 
 def scenario_totals(baseline: DataFrame, scenario_table, by: Sequence[str] = ()) -> DataFrame:
     """Every baseline row (overall or per segment) under every scenario of the grid.
 
-    The grid (a DataFrame or a list of rows in SCENARIO_SCHEMA order) is parameters: it is
-    attached to each baseline row as an array literal and exploded, so the output has one row
-    per baseline row and scenario without a join.
+    The grid is a DataFrame or a list of rows in SCENARIO_SCHEMA order, of any length. It is dealt
+    into parts, and each part meets its own copy of the baseline.
     """
-    grid = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                for v, f in zip(row, SCENARIO_SCHEMA.fields)])
-                     for row in _scenario_rows(scenario_table)])
+    if not isinstance(scenario_table, DataFrame):
+        scenario_table = scenarios(baseline.sparkSession, scenario_table)
+    grid = scenario_table.select(*SCENARIO_SCHEMA.names).withColumn(
+        "__part", F.pmod(F.xxhash64(*SCENARIO_SCHEMA.names), F.lit(GRID_PARTS)))
+    copies = baseline.withColumn("__part", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.lit(GRID_PARTS - 1).cast("long"))))
     awards = F.col("total_referrals") * F.col("conv_rate") * F.col("awards_per_conversion")
-    return (baseline.withColumn("__s", F.explode(grid)).select("*", "__s.*").drop("__s")
+    return (copies.join(grid, "__part")
             .withColumn("expected_awards", awards)
             .withColumn("expected_redeems", F.col("expected_awards") * F.col("redeem_rate"))
             .select(*by, "scenario_id", "total_referrals", "conv_rate", "redeem_rate",

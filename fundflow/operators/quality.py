@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,25 +68,22 @@ def parse_test(text: str | None) -> tuple[str, str] | None:
     return (m.group(1), m.group(2)) if m else None
 
 
-def run_tests(df: DataFrame | None, tests: Sequence[tuple[str, str]]) -> dict:
-    """Failures per (kind, column) on one table: a dict of DataFrames with one 'failures' row.
+def run_tests(df: DataFrame, tests: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """test, failures for each (test, 'not_null' | 'unique', column) on one table.
 
-    NULL checks share one aggregate; each uniqueness check is one grouped count.
+    All NULL checks are one aggregate, so one pass over the table; each uniqueness check is a
+    grouped count.
     """
-    out = {}
-    if df is None:
-        return out
-    cols = set(df.columns)
-    nn = [c for k, c in tests if k == "not_null" and c in cols]
-    if nn:
-        agg = df.agg(*[count_where(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(nn)])
-        for i, c in enumerate(nn):
-            out[("not_null", c)] = agg.select(F.col(f"nn_{i}").cast("long").alias("failures"))
-    for k, c in tests:
-        if k == "unique" and c in cols:
-            out[("unique", c)] = check_unique(df, c).agg(
-                F.count(F.lit(1)).alias("failures"))
-    return out
+    nulls = [(name, c) for name, kind, c in tests if kind == "not_null"]
+    parts = [check_unique(df, c).agg(F.count(F.lit(1)).alias("failures"))
+             .select(F.lit(name).alias("test"), "failures")
+             for name, kind, c in tests if kind == "unique"]
+    if nulls:
+        counts = F.array(*[F.struct(F.lit(name).alias("test"),
+                                    count_where(F.col(c).isNull()).cast("long").alias("failures"))
+                           for name, c in nulls])
+        parts.append(df.agg(counts.alias("counts")).select(F.inline("counts")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _contract_rows(contracts: DataFrame) -> list:
@@ -106,13 +104,10 @@ def check_suite(spark: SparkSession, contracts: DataFrame, resolve: Resolver) ->
             continue
         df = resolve(row["name"])
         parsed = [(t, parse_test(t)) for t in tests]
-        results = run_tests(df, [p for _, p in parsed if p])
-        for text, p in parsed:
-            if p is None or p not in results:
-                errors.append((row["name"], text, None))
-            else:
-                parts.append(results[p].select(F.lit(row["name"]).alias("dataset"),
-                                               F.lit(text).alias("test"), "failures"))
+        known = [(t, *p) for t, p in parsed if df is not None and p and p[1] in df.columns]
+        errors += [(row["name"], t, None) for t, p in parsed if (t, *(p or ())) not in known]
+        if known:
+            parts.append(run_tests(df, known).select(F.lit(row["name"]).alias("dataset"), "test", "failures"))
     out = spark.createDataFrame(errors, schema)
     for p in parts:
         out = out.unionByName(p)

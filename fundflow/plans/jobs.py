@@ -535,10 +535,15 @@ def activation_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profile_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every user delivery into a new stored dimension and read it back."""
-    path = join_path(new_work_folder(spark, "user_dimension"), "dim_user_history")
-    scd.scd2_merge(None, _wh(spark, root).raw("app_users")).write.parquet(path)
-    return scd.user_profile_scd2(spark.read.parquet(path))
+    """Store the user dimension of the earlier deliveries, then merge the later half into it."""
+    users, folder, stored = _wh(spark, root).raw("app_users"), new_work_folder(spark, "user_dimension"), None
+    loaded = F.unix_micros("_ingested_at")
+    middle = users.agg(F.percentile_approx(loaded, 0.5)).first()[0]
+    later = F.coalesce(loaded > F.lit(middle), F.lit(False))
+    for part, deliveries in (("earlier", users.filter(~later)), ("merged", users.filter(later))):
+        scd.scd2_merge(stored, deliveries).write.parquet(join_path(folder, part))
+        stored = spark.read.parquet(join_path(folder, part))
+    return scd.user_profile_scd2(stored)
 
 
 def incremental_refresh_lookback(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The nightly run: load, build staging and marts, test once, record, publish.
 
-Steps, in order: ``build_staging`` (read the delivered tables with their declared schemas and
-write the six staging tables), ``build_marts`` (write the six marts from the written staging
-tables), ``run_tests`` (the 30 data tests on the written data), ``record_schema`` (append the
-written tables' schemas to the schema history), ``write_manifest`` and ``publish`` (append the
-release row when every test passed).
+Steps, in order: ``load_raw`` (read the delivered tables with their declared schemas and write the
+six staging tables), ``build_models`` (write the six marts from the written staging tables),
+``record_schema`` (append the written tables' schemas to the schema history), ``run_tests`` (the 30
+data tests on the written data) and ``publish`` (append the release row). A run ends at the first
+step that fails; ``run_tests`` fails if any test does. Its manifest then tells each step's return
+code and duration. Manifests and test results are kept in the warehouse as ``run_manifests`` and
+``test_runs``, so the run reports (see ``fundflow.operators.runs``) work on them.
 
 The tables of a step are written concurrently and committed together (see
 ``fundflow.sources.snapshots``), so a run stopped at any point is resumed by calling the run
@@ -15,8 +17,10 @@ release log gain rows for the run at most once.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +29,9 @@ from pyspark.sql import types as T
 from fundflow.functions.columns import count_where
 from fundflow.operators import quality
 from fundflow.plans.warehouse import Warehouse
-from fundflow.schemas import MART_TABLES, STAGING_TABLES, TABLE_KEYS
+from fundflow.schemas import MART_TABLES, RAW_SCHEMAS, STAGING_TABLES, TABLE_KEYS
 from fundflow.sources import snapshots
+from fundflow.sources.raw import raw_path
 from fundflow.sources.workspace import join_path
 
 # Tables written sorted by a time column inside each file, so that date-range filters skip
@@ -35,8 +40,7 @@ SORT_ON_WRITE = {"stg_events": "event_at", "stg_purchases": "purchased_at",
                  "fct_purchase": "purchase_date", "fct_referral": "sent_at",
                  "fct_rewards": "awarded_at"}
 
-STEPS = ("build_staging", "build_marts", "run_tests", "record_schema", "write_manifest",
-         "publish")
+STEPS = ("load_raw", "build_models", "record_schema", "run_tests", "publish")
 
 # The data tests of a nightly run: NULL and uniqueness checks on staging and mart keys plus
 # the activity-window check. Names are kind_model_column.
@@ -64,13 +68,13 @@ def all_test_names() -> list[str]:
     return names + [WINDOW_TEST]
 
 
-def key_test_names() -> list[str]:
-    """The tests on table keys only: key integrity, without the data-content checks.
+def key_test_names(tables: Sequence[str] = tuple(TABLE_KEYS)) -> list[str]:
+    """The tests on the keys of some tables (all by default), without the data-content checks.
 
     The ledger's reward_id is left out: it hashes (referral, user, type), so one award at two
     times, or an award without a referral, gives a repeated or NULL reward_id by design.
     """
-    keys = {(m, c) for m, c in TABLE_KEYS.items() if m != "fct_rewards"}
+    keys = {(m, TABLE_KEYS[m]) for m in tables if m != "fct_rewards"}
     return [n for n in all_test_names()
             if any(n in (f"not_null_{m}_{c}", f"unique_{m}_{c}") for m, c in keys)]
 
@@ -99,9 +103,7 @@ def data_tests(tables: dict[str, DataFrame], names: Sequence[str] | None = None)
         tests = [t for t in tests if t[0] in wanted]
         if not tests:
             continue
-        results = quality.run_tests(tables[table], [(k, c) for _, k, c in tests])
-        for name, k, c in tests:
-            parts.append(results[(k, c)].select(F.lit(name).alias("test_name"), "failures"))
+        parts.append(quality.run_tests(tables[table], tests).withColumnRenamed("test", "test_name"))
     if WINDOW_TEST in wanted:
         w = quality.check_events_in_window(tables["stg_events"])
         parts.append(w.select(F.lit(WINDOW_TEST).alias("test_name"),
@@ -141,12 +143,49 @@ def record_schema(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return schema_history(spark, root).filter(F.col("run_id") == run_id)
 
 
-MANIFEST = T.StructType([
-    T.StructField("run_id", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("failed_step", T.StringType()),
-    T.StructField("steps", T.ArrayType(T.StructType([
-        T.StructField("name", T.StringType()), T.StructField("return_code", T.IntegerType()),
-        T.StructField("duration_seconds", T.DoubleType())])))])
+def records(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """What runs stored about themselves: run_manifests (one row per finished run) or test_runs."""
+    return snapshots._read_log(spark, raw_path(root, table), RAW_SCHEMAS[table])
+
+
+def _record(spark: SparkSession, root: str, table: str, row: dict) -> None:
+    spark.createDataFrame([row], RAW_SCHEMAS[table]).write.mode("append").parquet(raw_path(root, table))
+
+
+def _utc(seconds: float) -> str:
+    return dt.datetime.fromtimestamp(seconds, dt.timezone.utc).isoformat()
+
+
+def record_tests(spark: SparkSession, root: str, run_id: str, tests: DataFrame) -> None:
+    """Run the tests and store their results, one small row a run."""
+    began = time.time()
+    results = [dict(unique_id=f"test.fundflow.{t.test_name}", status=t.status, message=f"{t.failures} failures",
+                    failures=min(t.failures, (1 << 31) - 1)) for t in tests.collect()]
+    _record(spark, root, "test_runs", dict(run_id=run_id, invocation_id=run_id, generated_at=_utc(time.time()),
+                                           elapsed_time=round(time.time() - began, 3), results=results))
+
+
+def recorded_tests(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """test_name, failures and status of a run's stored tests. The message holds the full count."""
+    stored = records(spark, root, "test_runs").filter(F.col("run_id") == run_id).select(F.inline("results"))
+    return stored.select(F.substring_index("unique_id", ".", -1).alias("test_name"),
+                         F.substring_index("message", " ", 1).cast("long").alias("failures"), "status")
+
+
+def run_outcomes(manifests: DataFrame, test_runs: DataFrame, releases: DataFrame) -> DataFrame:
+    """How each run ended: failed step, tests run and failed (NULL if none ran), released, current."""
+    failed = F.filter("results", lambda r: r["status"] != "pass")
+    tests = test_runs.select("run_id", F.size("results").alias("n_tests"), F.size(failed).alias("n_failed"))
+    return (manifests.join(tests, "run_id", "left").join(releases, "run_id", "left")
+            .select("run_id", "status", "failed_step", "n_tests", "n_failed",
+                    F.col("release_seq").isNotNull().alias("released"),
+                    F.coalesce("is_current", F.lit(False)).alias("is_current")))
+
+
+class TestsFailed(RuntimeError):
+    """At least one data test of the run failed, so it is not published."""
+
+    __test__ = False
 
 
 class RunStopped(RuntimeError):
@@ -168,56 +207,72 @@ def nightly_build_publish(spark: SparkSession, raw_root: str, warehouse_root: st
     """Run (or resume) the nightly build for run_id; returns the run's test results.
 
     ``tests`` selects the gating tests (all 30 by default); ``until_step`` stops the run after
-    that step, leaving the rest for a later call with the same run id.
+    that step, leaving the rest for a later call with the same run id. A run that is finished,
+    published or not, is left as it is. One that broke off with an error can be called again and
+    then has a manifest for each attempt.
     """
     if until_step is not None and until_step not in STEPS:
         raise ValueError(f"unknown step {until_step}")
+    ended = (F.col("status") == "success") | (F.col("failed_step") == "run_tests")
+    if not records(spark, warehouse_root, "run_manifests").filter((F.col("run_id") == run_id) & ended).isEmpty():
+        return recorded_tests(spark, warehouse_root, run_id)
+    began, steps = time.time(), []
+
+    @contextmanager
+    def step(name: str):
+        started, code = time.time(), 1
+        try:
+            yield
+            code = 0
+        finally:
+            steps.append(dict(name=name, cmd=["nightly_build_publish", run_id, name], return_code=code,
+                              duration_seconds=round(time.time() - started, 3)))
+        if until_step == name:
+            raise RunStopped(name)
+
+    def write_manifest() -> None:
+        failed = next((s["name"] for s in steps if s["return_code"]), None)
+        _record(spark, warehouse_root, "run_manifests", dict(
+            run_id=run_id, status="failed" if failed else "success", failed_step=failed, started_at_utc=_utc(began),
+            ended_at_utc=_utc(time.time()), duration_seconds=round(time.time() - began, 3), steps=steps))
+
+    try:
+        _run_steps(spark, raw_root, warehouse_root, run_id, tests, step)
+    except RunStopped:
+        raise
+    except TestsFailed:
+        write_manifest()
+    except Exception:
+        write_manifest()
+        raise
+    else:
+        write_manifest()
+    return recorded_tests(spark, warehouse_root, run_id)
+
+
+def _run_steps(spark: SparkSession, raw_root: str, warehouse_root: str, run_id: str,
+               tests: Sequence[str] | None, step) -> None:
     done = snapshots.committed_tables(spark, warehouse_root, run_id)
     attempt = snapshots.new_attempt_path(warehouse_root, run_id)
-    steps = []
-
-    def finish(step: str, started: float) -> None:
-        steps.append((step, 0, round(time.time() - started, 3)))
-        if until_step == step:
-            raise RunStopped(step)
-
-    t = time.time()
-    wh = Warehouse(spark, raw_root)
-    todo = {n: _layout(n, wh.table(n)) for n in STAGING_TABLES if n not in done}
-    done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
-    finish("build_staging", t)
-
-    t = time.time()
-    staged = _read_tables(spark, {n: done[n] for n in STAGING_TABLES})
-    built = Warehouse(spark, raw_root).use(staged)
-    todo = {n: _layout(n, built.table(n)) for n in MART_TABLES if n not in done}
-    done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
-    finish("build_marts", t)
-
-    t = time.time()
+    with step("load_raw"):
+        wh = Warehouse(spark, raw_root)
+        todo = {n: _layout(n, wh.table(n)) for n in STAGING_TABLES if n not in done}
+        done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
+    with step("build_models"):
+        built = Warehouse(spark, raw_root).use(_read_tables(spark, {n: done[n] for n in STAGING_TABLES}))
+        todo = {n: _layout(n, built.table(n)) for n in MART_TABLES if n not in done}
+        done.update(snapshots.write_tables(spark, warehouse_root, run_id, attempt, todo))
     written = _read_tables(spark, {n: done[n] for n in (*STAGING_TABLES, *MART_TABLES)})
-    results = data_tests(written, tests)
-    results = results.checkpoint() if spark.sparkContext.getCheckpointDir() else results.cache()
-    failed = results.filter(F.col("status") != "pass").count()
-    finish("run_tests", t)
-
-    t = time.time()
-    record_schema(spark, warehouse_root, written, run_id)
-    finish("record_schema", t)
-
-    t = time.time()
-    status = "success" if failed == 0 else "failed"
-    steps.append(("write_manifest", 0, round(time.time() - t, 3)))
-    manifest = spark.createDataFrame(
-        [(run_id, status, None if failed == 0 else "run_tests",
-          [(n, rc, d) for n, rc, d in steps])], MANIFEST)
-    manifest.write.mode("append").json(join_path(warehouse_root, "manifests"))
-    if until_step == "write_manifest":
-        raise RunStopped("write_manifest")
-
-    if failed == 0 and not snapshots.is_released(spark, warehouse_root, run_id):
-        snapshots.append_release(spark, warehouse_root, run_id)
-    return results
+    with step("record_schema"):
+        record_schema(spark, warehouse_root, written, run_id)
+    with step("run_tests"):
+        if recorded_tests(spark, warehouse_root, run_id).isEmpty():
+            record_tests(spark, warehouse_root, run_id, data_tests(written, tests))
+        if not recorded_tests(spark, warehouse_root, run_id).filter("status <> 'pass'").isEmpty():
+            raise TestsFailed(run_id)
+    with step("publish"):
+        if not snapshots.is_released(spark, warehouse_root, run_id):
+            snapshots.append_release(spark, warehouse_root, run_id)
 
 
 def run_tables(spark: SparkSession, warehouse_root: str, run_id: str) -> DataFrame:

@@ -5,6 +5,10 @@ A folder of raw tables holds one Parquet dataset per table, named ``<table>.parq
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +55,29 @@ def read_raw(spark: SparkSession, root: str, table: str, strict: bool = True) ->
     return spark.read.schema(declared).parquet(path)
 
 
+def check_files(spark: SparkSession, root: str, table: str) -> None:
+    """Raise SchemaMismatch unless every file of a delivery has the declared columns and types.
+
+    Spark merges the schemas of all files on the executors, which fails where types differ. A
+    column that a file lacks reads as NULL, so the files in which a column holds nothing else are
+    looked at one by one. Columns that are not declared are left out of the raw layer.
+    """
+    declared, path = RAW_SCHEMAS[table], raw_path(root, table)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as exc:
+        if "CANNOT_MERGE" in str(exc):
+            raise SchemaMismatch(f"{table}: files differ in the type of a column") from exc
+        raise
+    check_schema(merged, declared, table)
+    fewest = F.least(*[F.count(c) for c in declared.names])
+    unfilled = (spark.read.schema(declared).parquet(path)
+                .groupBy(F.col("_metadata.file_path").alias("file")).agg(fewest.alias("fewest"))
+                .filter("fewest = 0"))
+    for row in unfilled.toLocalIterator():
+        check_schema(spark.read.parquet(unquote(row["file"])).schema, declared, row["file"])
+
+
 def read_raw_tables(spark: SparkSession, root: str, tables=None,
                     strict: bool = True) -> dict[str, DataFrame]:
     return {t: read_raw(spark, root, t, strict) for t in (tables or DOMAIN_KEYS)}
@@ -81,7 +108,9 @@ def raw_ingest(spark: SparkSession, source_root: str, target_root: str) -> DataF
 
     The counts are taken from the landed copies, so they describe what the raw layer holds.
     """
-    raw = read_raw_tables(spark, source_root, DOMAIN_KEYS, strict=True)
+    for table in DOMAIN_KEYS:
+        check_files(spark, source_root, table)
+    raw = read_raw_tables(spark, source_root, DOMAIN_KEYS, strict=False)
     land_raw(raw, target_root)
     landed = {t: spark.read.schema(RAW_SCHEMAS[t]).parquet(raw_path(target_root, t))
               for t in DOMAIN_KEYS}

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fundflow.plans import nightly
+from fundflow.plans import jobs, nightly
 from fundflow.plans.warehouse import Warehouse
 from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, STAGING_TABLES
 from fundflow.sources import raw as raw_source
@@ -80,7 +80,7 @@ def test_failed_tests_keep_previous_snapshot(spark, tmp_path):
     assert sorted_rows(log) == [("r1", 1, False), ("r3", 2, True)]
 
 
-@pytest.mark.parametrize("stop", ["build_staging", "record_schema"])
+@pytest.mark.parametrize("stop", ["load_raw", "record_schema"])
 def test_restart_equals_uninterrupted(spark, tmp_path, stop):
     root = _raw_root(spark, tmp_path)
     whole = str(tmp_path / "whole")
@@ -102,6 +102,27 @@ def test_restart_equals_uninterrupted(spark, tmp_path, stop):
         assert sorted_rows(spark.read.parquet(path)) == sorted_rows(spark.read.parquet(other))
 
 
+def test_runs_record_how_they_ended(spark, tmp_path):
+    root, wh_root = _raw_root(spark, tmp_path), str(tmp_path / "warehouse")
+    nightly.nightly_build_publish(spark, root, wh_root, "r1")
+    with pytest.raises(Exception):
+        nightly.nightly_build_publish(spark, str(tmp_path / "nothing"), wh_root, "r2")
+    bad = _raw_root(spark, tmp_path / "b", extra_users=[dict(user_id=3, created_at=ts("2024-01-01 00:00"))])
+    for _ in range(2):
+        assert nightly.nightly_build_publish(spark, bad, wh_root, "r3").count() == 30
+    outcomes = nightly.run_outcomes(nightly.records(spark, wh_root, "run_manifests"),
+                                    nightly.records(spark, wh_root, "test_runs"),
+                                    snapshots.release_log(spark, wh_root))
+    assert sorted_rows(outcomes) == [("r1", "success", None, 30, 0, True, True),
+                                     ("r2", "failed", "load_raw", None, None, False, False),
+                                     ("r3", "failed", "run_tests", 30, 1, False, False)]
+    steps = {(r.run_id, r.name): r.return_code for r in jobs.run_steps(spark, wh_root).collect()}
+    assert steps["r1", "publish"] == 0 and steps["r2", "load_raw"] == 1 and steps["r3", "run_tests"] == 1
+    assert len(steps) == 5 + 1 + 4
+    assert [r.failed_step for r in jobs.run_history(spark, wh_root).collect()] == ["run_tests", "load_raw", "-"]
+    assert jobs.test_results(spark, wh_root).filter("status = 'fail'").first().name == "not_null_stg_users_school_id"
+
+
 def test_materialize_layers_replaces_marts(spark, tmp_path):
     root = _raw_root(spark, tmp_path)
     wh = Warehouse(spark, root)
@@ -121,6 +142,18 @@ def test_raw_read_rejects_changed_schema(spark, tmp_path):
         raw_source.read_raw(spark, root, "schools")
 
 
+@pytest.mark.parametrize("change", ["zip_code dropped", "school_id narrowed"])
+def test_ingest_rejects_one_bad_file_among_good_ones(spark, tmp_path, change):
+    root = _raw_root(spark, tmp_path)
+    path = raw_source.raw_path(root, "schools")
+    assert raw_source.raw_ingest(spark, root, str(tmp_path / "good")).count() == 6
+    bad = raw(spark, "schools", [dict(school_id=2, name="T", created_at=ts("2023-01-01 00:00"))])
+    bad = bad.drop("zip_code") if "dropped" in change else bad.withColumn("school_id", F.col("school_id").cast("int"))
+    bad.write.mode("append").parquet(path)
+    with pytest.raises(raw_source.SchemaMismatch):
+        raw_source.raw_ingest(spark, root, str(tmp_path / "bad"))
+
+
 def _deliver(spark, folder, table, rows):
     raw(spark, table, rows).coalesce(1).write.mode("append").parquet(folder)
 

@@ -63,10 +63,10 @@ def test_size_check_is_redone_when_files_change(spark, tmp_path):
     from fundflow.functions.joins import small_side
     path = str(tmp_path / "dim")
     spark.range(3).write.parquet(path)
-    plan = small_side(spark.read.parquet(path), max_rows=5)._jdf.queryExecution()
+    plan = small_side(spark.read.parquet(path), max_bytes=100)._jdf.queryExecution()
     assert "ResolvedHint (strategy=broadcast)" in plan.analyzed().toString()
     spark.range(10).write.mode("append").parquet(path)
-    again = small_side(spark.read.parquet(path), max_rows=5)._jdf.queryExecution()
+    again = small_side(spark.read.parquet(path), max_bytes=100)._jdf.queryExecution()
     assert "broadcast" not in again.analyzed().toString()
 
 
