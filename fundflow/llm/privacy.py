@@ -18,10 +18,10 @@ KINDS = [*PATTERNS, "term"]
 # What every valid match of the kind holds: a quick look that spares most texts the full search.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){11}[0-9]", "phone": r"\+[0-9]"}
 TERM = r"\p{L}{3,}+"
-# A term discloses a value if it gives this share of the value's information, and the two occur
-# together in this many different texts.
+# A term discloses a value if it gives this share of the value's information. Before any text is
+# seen, a term is taken to say nothing about a value, which weighs as much as PRIOR texts.
 DISCLOSURE = 0.9
-SUPPORT = 5
+PRIOR = 0.5
 
 SPAN = "struct<start: int, rank: int, end: int, value: string>"
 
@@ -112,45 +112,63 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
-def _terms(text: Column, spans: Column) -> Column:
-    """The different words of a text, outside its personal data."""
-    return F.array_distinct(F.regexp_extract_all(masked(text, spans), F.lit(TERM), F.lit(0)))
+def _value_key(span: Column) -> Column:
+    """One key for all spellings of a value."""
+    value = F.lower(span["value"])
+    plain = F.when(span["rank"] == KINDS.index("ip"), F.regexp_replace(value, r"(?<![0-9])0++(?=[0-9])", "")).when(
+        span["rank"].isin(KINDS.index("card"), KINDS.index("phone")), _digits(value)).otherwise(value)
+    return F.xxhash64(span["rank"], plain)
 
 
-def disclosing_terms(texts: DataFrame, values: DataFrame, disclosure: float = DISCLOSURE,
-                     support: int = SUPPORT) -> DataFrame:
-    """(value, term) of the terms that give a protected value away.
+def _term_keys(terms: Column) -> Column:
+    """Different keys of words, upper and lower case being alike."""
+    return F.array_distinct(F.transform(terms, lambda x: F.xxhash64(F.lower(x))))
 
-    texts has a text column; values has the protected values of each, by the text's hash (content).
 
-    With N texts, a value tells log2(N / n(value)) bits, and a term tells log2(N * n(both) /
-    (n(value) * n(term))) bits about it. A term discloses the value if that is at least the
-    share `disclosure` of it, judged on `support` different texts or more. Equal texts count once.
+def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE, prior: float = PRIOR) -> DataFrame:
+    """(content, words): the words of a text that give one of its protected values away.
+
+    texts has a text column; content is the text's hash. Equal texts count once.
+
+    With N texts, a value tells log2(N / n(value)) bits. A term makes the value's probability
+    p = (n(both) + prior * n(value) / N) / (n(term) + prior), and so tells log2(p * N / n(value))
+    bits about it. It discloses the value if that is at least the share `disclosure` of the value's
+    bits. The prior lets values and terms seen only once be judged too, with more caution.
     """
-    often = values.groupBy("value").agg(F.count(F.lit(1)).alias("n_value")).filter(F.col("n_value") >= support)
-    within = values.join(often, "value").select("content", "value", "n_value")
     text = F.col("text")
-    words = (texts.select(F.xxhash64("text").alias("content"), "text")
-             .join(stored(within.select("content").distinct(), "within"), "content", "left_semi")
-             .select("content", F.explode(_terms(text, personal_spans(text))).alias("term")).distinct())
-    both = stored(words.join(within, "content").groupBy("value", "term").agg(
-        F.count(F.lit(1)).alias("n_both"), F.first("n_value").alias("n_value")
-        ).filter(F.col("n_both") >= support), "together")
-    if both.isEmpty():
-        return both.select("value", "term")
+    holders = stored(
+        texts.select("text", personal_spans(text).alias("spans")).filter(F.size("spans") > 0)
+        .select(F.xxhash64("text").alias("content"),
+                F.array_distinct(F.transform("spans", _value_key)).alias("values"),
+                F.array_distinct(F.regexp_extract_all(masked(text, F.col("spans")), F.lit(TERM), F.lit(0))).alias("terms"))
+        .distinct(), "holders")
+    if holders.isEmpty():
+        return holders.select("content", F.col("terms").alias("words"))
+    # Values found in the same texts have the same scores, so they are judged as one.
+    values = holders.select("content", F.explode("values").alias("value"))
+    alike = values.groupBy("value").agg(F.bit_xor(F.xxhash64("content")).alias("entity"),
+                                        F.count(F.lit(1)).alias("n_value"))
+    within = stored(values.join(alike, "value").select("content", "entity", "n_value").distinct(), "within")
+    pairs = (within.join(holders, "content")
+             .select("content", "entity", "n_value", F.explode(_term_keys(F.col("terms"))).alias("term")))
+    both = pairs.groupBy("entity", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
     # Counting hashes of words keeps this, the one pass over all words, small.
-    everywhere = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        "text", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy(F.xxhash64("term").alias("hash")).agg(F.count(F.lit(1)).alias("n_term")))
+    everywhere = (texts
+                  .select(F.explode(_term_keys(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+                  .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     total = texts.count()
-    bits = F.log2(total * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    return (both.join(everywhere, F.xxhash64("term") == F.col("hash"))
-            .filter(bits >= disclosure * F.log2(total / F.col("n_value")))
-            .filter(F.col("n_value") < total).select("value", "term"))
+    share = F.col("n_value") / total
+    chance = (F.col("n_both") + prior * share) / (F.col("n_term") + prior)
+    telling = stored(both.join(everywhere, "term").filter(F.col("n_value") < total)
+                     .filter(F.log2(chance / share) >= -disclosure * F.log2(share))
+                     .select("entity", "term"), "telling")
+    found = pairs.join(telling, ["entity", "term"]).groupBy("content").agg(F.collect_set("term").alias("keys"))
+    return holders.join(found, "content").select("content", F.array_sort(F.filter(
+        "terms", lambda x: F.array_contains("keys", F.xxhash64(F.lower(x))))).alias("words"))
 
 
 def sanitise(docs: DataFrame, text_col: str = "text", disclosure: float = DISCLOSURE,
-             support: int = SUPPORT) -> DataFrame:
+             prior: float = PRIOR) -> DataFrame:
     """docs with ``privacy``, a struct of spans (personal data), terms (disclosing words) and text.
 
     A term is only a finding in texts that hold a value it discloses, and outside that value. The
@@ -160,29 +178,24 @@ def sanitise(docs: DataFrame, text_col: str = "text", disclosure: float = DISCLO
     """
     text = F.col(text_col)
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
-    values = stored(
-        texts.select("text", personal_spans(F.col("text")).alias("spans")).filter(F.size("spans") > 0)
-        .select(F.xxhash64("text").alias("content"),
-                F.explode(F.transform("spans", lambda x: F.lower(x["value"]))).alias("value"))
-        .distinct(), "values")
-    hidden = (values.join(disclosing_terms(texts, values, disclosure, support), "value")
-              .groupBy("content")
-              .agg(F.array_sort(F.collect_set("term")).alias("words")))
-    hidden = stored(hidden.select(F.struct("content", "words").alias("__hidden")), "hidden")
+    hidden = stored(disclosing_terms(texts, disclosure, prior).select(
+        F.struct("content", "words").alias("__hidden")), "hidden")
 
     marked = docs.select(*[docs[c] for c in docs.columns], personal_spans(text).alias("__spans"))
-    if not hidden.isEmpty():
-        content = F.when(F.size("__spans") > 0, F.xxhash64(F.coalesce(text, F.lit(""))))
-        marked = marked.join(hidden, content == F.col("__hidden.content"), "left")
+    none = F.array().cast(f"array<{SPAN}>")
+    if hidden.isEmpty():
+        marked = marked.withColumn("__terms", none)
+    else:
+        # Only texts with personal data need their words looked up; the others stay where they are.
         pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("__hidden.words", "|"), F.lit(r")(?!\p{L})"))
         terms = F.when(F.col("__hidden").isNotNull(), F.filter(
             matches(text, pattern, KINDS.index("term")),
             lambda term: ~F.exists("__spans", lambda x: (x["start"] < term["end"]) & (term["start"] < x["end"]))))
-    else:
-        terms = F.lit(None)
-    terms = F.coalesce(terms.cast(f"array<{SPAN}>"), F.array().cast(f"array<{SPAN}>"))
-    marked = marked.select(*[marked[c] for c in docs.columns], "__spans", terms.alias("__terms"))
+        holding = marked.filter(F.size("__spans") > 0).join(
+            hidden, F.xxhash64(text) == F.col("__hidden.content"), "left")
+        marked = (holding.select(*[marked[c] for c in marked.columns], F.coalesce(terms, none).alias("__terms"))
+                  .union(marked.filter(F.size("__spans") == 0).withColumn("__terms", none)))
     every = F.array_sort(F.concat("__spans", "__terms"))
-    return marked.select(*[marked[c] for c in docs.columns], F.struct(
+    return marked.select(*docs.columns, F.struct(
         F.col("__spans").alias("spans"), F.col("__terms").alias("terms"),
         masked(text, every).alias("text")).alias("privacy"))

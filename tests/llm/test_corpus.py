@@ -204,6 +204,15 @@ def test_words_that_disclose_a_value_are_generalised(spark):
     assert all(got[i].text == rows[i][1] for i in range(200))
 
 
+def test_words_that_disclose_a_value_seen_once_are_generalised(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 20)) for i in range(200)]
+    rows.append((200, f"{prose(rng, 8)} Zephyrine: zeph@example.org or +49 30 1234567"))
+    got = {r.n: r.privacy for r in sanitise(spark.createDataFrame(rows, "n long, text string")).collect()}
+    assert "[TERM]: [EMAIL]" in got[200].text and "amber" not in {x.value for x in got[200].terms}
+    assert all(got[i].text == rows[i][1] for i in range(200))
+
+
 def test_packing_is_whole_and_keeps_conflicts_apart(docs, nothing):
     rows = {(r.doc_id, r.text): r for r in docs.collect()}
     packed = pack_documents(docs, capacity=300).collect()
