@@ -153,10 +153,10 @@ def disclosing_terms(texts: DataFrame, disclosure: float = DISCLOSURE, prior: fl
              .select("content", "entity", "n_value", F.explode(_term_keys(F.col("terms"))).alias("term")))
     both = pairs.groupBy("entity", "n_value", "term").agg(F.count(F.lit(1)).alias("n_both"))
     # Counting hashes of words keeps this, the one pass over all words, small.
-    everywhere = (texts
+    everywhere = (texts.distinct()
                   .select(F.explode(_term_keys(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
                   .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = texts.count()
+    total = texts.select(F.xxhash64("text")).distinct().count()
     share = F.col("n_value") / total
     chance = (F.col("n_both") + prior * share) / (F.col("n_term") + prior)
     telling = stored(both.join(everywhere, "term").filter(F.col("n_value") < total)

@@ -213,6 +213,15 @@ def test_words_that_disclose_a_value_seen_once_are_generalised(spark):
     assert all(got[i].text == rows[i][1] for i in range(200))
 
 
+def test_copies_do_not_hide_disclosing_words(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 20)) for i in range(200)]
+    rows += [(200 + i, f"{prose(rng, 8)} Zephyrine wrote from zeph@example.org to us") for i in range(6)]
+    rows += [(300 + i, rows[200][1]) for i in range(1000)]
+    got = sanitise(spark.createDataFrame(rows, "n long, text string")).filter("n >= 200").collect()
+    assert len(got) == 1006 and all("Zephyrine" not in r.privacy.text for r in got)
+
+
 def test_packing_is_whole_and_keeps_conflicts_apart(docs, nothing):
     rows = {(r.doc_id, r.text): r for r in docs.collect()}
     packed = pack_documents(docs, capacity=300).collect()
