@@ -12,7 +12,7 @@ from fundflow.llm.packing import pack_documents
 from fundflow.llm.privacy import PATTERNS, joined, sanitise
 from fundflow.llm.quantized import near_duplicate_vectors
 from fundflow.llm.repeats import remove_repeats
-from fundflow.llm.tables import read_table
+from fundflow.llm.tables import read_table, stored
 from fundflow.llm.topk import top_k
 from fundflow.llm.urls import judge_urls
 from fundflow.llm.vectors import is_finite
@@ -54,8 +54,15 @@ def _count_rank(rank: int):
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 words."""
-    return pack_documents(read_table(spark, root, "documents"))
+    """All documents packed into sequences of at most 2048 words, near-duplicates kept apart."""
+    docs = read_table(spark, root, "documents")
+    # Only documents with near-duplicates need a cluster, which keeps the joined table small.
+    copies = (near_duplicates(docs).filter(~F.col("kept"))
+              .select(F.col("doc_id").alias("near_id"), "component_id").distinct())
+    copies = stored(copies, "copies")
+    clusters = copies.union(copies.select("component_id", "component_id").distinct())
+    clustered = docs.join(clusters, docs["doc_id"].cast("long") == clusters["near_id"], "left")
+    return pack_documents(clustered, cluster_col="component_id")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

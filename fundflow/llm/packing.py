@@ -73,8 +73,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id"
                    cluster_col: str | None = None) -> DataFrame:
     """Best-fit packing of whole texts into sequences of at most `capacity` words.
 
-    No sequence holds two documents of one source or of one cluster of duplicates. A cluster is a
-    value of cluster_col, or else all rows with equal text. Documents longer than a sequence are
+    No sequence holds two documents of one source, of equal text or of one cluster of duplicates, a
+    value of cluster_col. A NULL cluster shares sequences with any other. Documents longer than a sequence are
     cut into pieces between words; full pieces fill a sequence each. Every word of every document
     is packed once.
 
@@ -85,15 +85,19 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id"
     largest pieces come first. Rows without words are left out, as there is nothing to pack. A NULL
     source shares sequences with any other. Repeated rows are packed each, in different sequences.
     """
-    cluster = F.col(cluster_col).cast("string") if cluster_col else F.xxhash64(text_col).cast("string")
+    cluster = F.col(cluster_col) if cluster_col else F.lit(None)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.col(source_col).cast("string").alias("source"), cluster.alias("cluster"))
+                       F.col(source_col).cast("string").alias("source"), cluster.cast("string").alias("cluster"),
+                       F.xxhash64(text_col).alias("content"))
     total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     groups = total // GROUP_BYTES + 1
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         ids, sources = table.column("doc_id").to_pylist(), table.column("source").to_pylist()
-        source_bits, cluster_bits = _bits(sources), _bits(table.column("cluster").to_pylist())
+        source_bits = _bits(sources)
+        copies, clusters = (_bits(table.column(c).to_pylist()) for c in ("content", "cluster"))
+        shift = max(copies, default=0).bit_length()
+        cluster_bits = [a | b << shift for a, b in zip(copies, clusters)]
         pieces = []
         for row, text in enumerate(table.column("text")):
             for start, size, a, b in _pieces(text.as_py() or "", capacity):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fundflow.llm.components import connected_components
+from fundflow.llm.jobs import packed_sequences
 from fundflow.llm.language import language_of, learn_languages
 from fundflow.llm.minhash import near_duplicates, signatures
 from fundflow.llm.mixing import mix_sources, source_targets, word_count
@@ -235,6 +236,17 @@ def test_packing_is_whole_and_keeps_conflicts_apart(docs, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_packed_sequences_keep_near_duplicates_apart(spark, tmp_path):
+    rng = random.Random(12)
+    base = prose(rng, 60)
+    rows = [(i, re.sub(r"\S+$", f"changed{i}", base), f"s{i}") for i in range(8)]
+    rows += [(10 + i, prose(rng, 60), f"t{i}") for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    packed = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(d for r in packed for d in r.doc_ids) == [r[0] for r in rows]
+    assert all(sum(d < 8 for d in r.doc_ids) <= 1 for r in packed)
+
+
 def test_urls_match_the_longest_rule(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/")]
