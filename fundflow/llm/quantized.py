@@ -24,8 +24,6 @@ PROBES = 8
 # Parts of a vector that are coded by themselves, and codes for each part.
 PARTS = 8
 CODES = 256
-# How far a quantised cosine may fall short of the limit and still be checked exactly.
-SLACK = 0.15
 # Rows of each side that one group compares, and searching rows at a time.
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 512
@@ -78,6 +76,19 @@ class Quantiser:
         return total
 
 
+    def shortfalls(self, rows: np.ndarray, member_list: int, codes: np.ndarray, limit: float) -> np.ndarray:
+        """How far the estimate for each coded member can be below a cosine of `limit` or more.
+
+        With e for what the codes leave out of a member y, the estimate for x is x.e too low. That
+        is y.e + (x - y).e, and x is at most sqrt(2 - 2 * limit) away from y.
+        """
+        coded = self.coarse[member_list] + np.concatenate(
+            [book[codes[:, i]] for i, book in enumerate(self.books)], axis=1)
+        lost = rows - coded
+        reach = np.sqrt(max(0.0, 2 - 2 * limit))
+        return (rows * lost).sum(axis=1) + reach * np.sqrt((lost ** 2).sum(axis=1)) + 1e-9
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
@@ -97,8 +108,8 @@ def near_duplicate_vectors(rows: DataFrame, limit: float = 0.93, id_col: str = "
     2. The index is fitted on up to SAMPLE vectors chosen by hash. Every class is then filed under
        its nearest coarse list, with codes for what the list's centre leaves over, and searches its
        PROBES nearest lists.
-    3. Lookup tables estimate cosines; what comes near the limit is checked exactly, in double
-       precision. Links below the limit are never returned; a link is missed only if neither vector
+    3. Lookup tables estimate cosines; what may reach the limit, given each vector's own
+       quantisation error, is checked exactly, in double precision. Links below the limit are never returned; a link is missed only if neither vector
        searches the other's list.
 
     Links are counted and joined where they are found, so each group returns a row for each vector,
@@ -175,18 +186,19 @@ def _compare(index: Quantiser, at: int, members: pa.Table, seekers: pa.Table, wi
              limit: float) -> list[np.ndarray]:
     """For each linked vector of a tile: its id, the rows it links with, and a linked id.
 
-    A pair can be found from both of its sides. It counts here if only this side finds it, or else
-    on the side of the smaller id.
+    A pair whose vectors search each other's list is found from both sides, and counts on the side
+    of the smaller id.
     """
     ids, seeking = members.column("rep").to_numpy(), seekers.column("rep").to_numpy()
     rows, others = _unit(matrix(members.column("vector"), width)), _unit(matrix(seekers.column("vector"), width))
     codes = np.frombuffer(b"".join(members.column("codes").to_pylist()), np.uint8).reshape(-1, PARTS)
     probes = matrix(members.column("probes"))
     home = seekers.column("list").to_numpy()
+    least = limit - index.shortfalls(rows, at, codes, limit)
     pairs = []
     for start in range(0, len(seeking), ROWS_AT_ONCE):
         some = others[start:start + ROWS_AT_ONCE]
-        s, m = np.nonzero(index.estimates(some, at, codes) >= limit - SLACK)
+        s, m = np.nonzero(index.estimates(some, at, codes) >= least)
         s += start
         exact = np.concatenate([np.einsum("ij,ij->i", others[s[i:i + 65536]], rows[m[i:i + 65536]])
                                 for i in range(0, len(s), 65536)] or [np.empty(0)])

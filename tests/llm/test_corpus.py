@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from fundflow.llm.minhash import near_duplicates, signatures
 from fundflow.llm.mixing import mix_sources, source_targets, word_count
 from fundflow.llm.packing import pack_documents
 from fundflow.llm.privacy import joined, sanitise
-from fundflow.llm.quantized import near_duplicate_vectors
+from fundflow.llm.quantized import Quantiser, _compare, _unit, near_duplicate_vectors
 from fundflow.llm.quotes import link_quotes
 from fundflow.llm.repeats import remove_repeats
 from fundflow.llm.topk import top_k
@@ -297,6 +298,18 @@ def test_vector_links_match_brute_force(spark):
     assert near_duplicate_vectors(empty).count() == 0
 
 
+def test_coarsely_coded_vectors_keep_all_links():
+    rng = np.random.default_rng(6)
+    index = Quantiser.fit(_unit(rng.normal(size=(20, 16))), 1)
+    rows = _unit(np.repeat(rng.normal(size=(60, 16)), 3, axis=0) + rng.normal(size=(180, 16)) * 0.15)
+    own, near, codes = index.encode(rows)
+    table = pa.table({"rep": np.arange(180), "copies": np.ones(180, np.int64), "vector": rows.tolist(),
+                      "list": own, "probes": near.tolist(), "codes": [x.tobytes() for x in codes]})
+    nodes, links, _ = _compare(index, 0, table, table, 16, 0.93)
+    want = (rows @ rows.T >= 0.93).sum(axis=1) - 1
+    assert want.sum() > 100 and dict(zip(nodes, links)) == {i: n for i, n in enumerate(want) if n}
+
+
 def test_quotes_rebuild_conversations(spark):
     rows = [(1, "Shall we meet?\nOn Monday?"), (9, "> Shall we meet?\n> On Monday?\nYes, at noon."),
             (4, "> > Shall we meet?\n> > On Monday?\n> Yes,  at NOON.\nFine."), (5, "> On Monday?\nRather Tuesday."),
