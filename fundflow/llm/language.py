@@ -105,16 +105,18 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
                     sample: int = SAMPLE) -> LanguageFilter:
     """Learn every language named in lang_col from up to `sample` of its texts, chosen by hash.
 
+    Copies of a text count once, or else a large group of them could crowd out the other texts.
     Rows without a text or a label teach nothing. The driver gets at most GRAMS n-gram hashes for
     each language.
     """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(
         "lang is not null and text is not null")
     # Lets about twice the sample of each language through, so that no task gets all its texts.
-    chance = stored(texts.groupBy("lang").agg((2 * sample / F.count(F.lit(1))).alias("chance")), "languages")
+    chance = stored(texts.groupBy("lang").agg(
+        (2 * sample / F.count_distinct(F.xxhash64("text"))).alias("chance")), "languages")
     drawn = F.shiftrightunsigned(F.xxhash64("text"), 1) / float(1 << 63)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    texts = (texts.join(chance, "lang").filter(drawn < F.col("chance"))
+    texts = (texts.join(chance, "lang").filter(drawn < F.col("chance")).select("lang", "text").distinct()
              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

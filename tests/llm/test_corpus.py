@@ -134,6 +134,14 @@ def test_language_on_held_out_texts(spark, nothing):
     assert learn_languages(nothing).decide("some text") == ("und", 0.0)
 
 
+def test_copies_of_a_text_do_not_change_its_language(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdefghij ", k=40)) for _ in range(60)]
+    once, often = (learn_languages(spark.createDataFrame([(t, "aa") for t in x], "text string, lang string"))
+                   for x in (texts, texts + texts[:1] * 900))
+    assert np.array_equal(once.cells, often.cells)
+
+
 def test_targets_match_sharing_in_rounds(spark):
     rng = random.Random(4)
     weights, share, repeats = (3, 1, 2), 1.5, 2
