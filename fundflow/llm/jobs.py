@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.llm.alignment import align_tokens
+from fundflow.llm.centroids import nearest_centroids
 from fundflow.llm.language import language_of, learn_languages
 from fundflow.llm.minhash import near_duplicates
 from fundflow.llm.mixing import mix_sources, word_count
+from fundflow.llm.naming import exact_duplicates
 from fundflow.llm.packing import pack_documents
 from fundflow.llm.privacy import PATTERNS, joined, sanitise
 from fundflow.llm.quantized import near_duplicate_vectors
@@ -105,3 +108,33 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = align_tokens(read_table(spark, root, "documents"), returned=digest).documents
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that differ in white space at most, and which one of each stays."""
+    found = exact_duplicates(read_table(spark, root, "documents"), returned=lambda text: F.sha2(text, 256))
+    return found.withColumnRenamed("text", "text_sha256")
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all vectors of 64 components, after ten rounds in exact arithmetic."""
+    vectors = read_table(spark, root, "embeddings").filter(is_finite("embedding") & (F.size("embedding") == 64)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    assigned, centroids = nearest_centroids(vectors, clusters=8, rounds=10, seed=3)
+    assigned = stored(assigned, "clusters")
+    # A row a cluster, so eight at most.
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = F.lit(assigned.agg(F.sum("distance")).first()[0]).cast("long")
+    described = spread.join(centroids, "cluster").select(
+        "cluster", "cluster_inertia", total.alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
