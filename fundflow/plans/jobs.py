@@ -13,17 +13,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.functions.columns import utc_wall_clock
+from fundflow.functions.columns import utc_date, utc_wall_clock
 from fundflow.operators import (
-    activity, alerts, approx, features, forecast, graph, marts, network, product, programme, quality,
+    activity, alerts, approx, churn, features, forecast, graph, marts, network, product, programme, quality,
     referrals, releases, runs, scd, staging, trust,
 )
-from fundflow.plans import incremental, layers, nightly
+from fundflow.plans import backfill, dashboard, erasure, incremental, layers, nightly
+from fundflow.plans.upkeep import ReferralFact
 from fundflow.plans.warehouse import Warehouse
-from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
+from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, RAW_SCHEMAS
 from fundflow.sources import csv as csv_source
 from fundflow.sources import raw as raw_source
 from fundflow.sources import snapshots
+from fundflow.sources.stored import StoredTable
 from fundflow.sources.workspace import join_path, new_work_folder
 
 
@@ -129,11 +131,7 @@ def daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_user_type(spark: SparkSession, root: str) -> DataFrame:
-    wh = _wh(spark, root)
-    start, end = product.default_date_range(wh.stg_events)
-    if start is None:
-        return product.spend_by_user_type(wh.fct_purchase.limit(0), wh.dim_user)
-    return product.spend_by_user_type(wh.fct_purchase, wh.dim_user, start, end)
+    return dashboard.spend_by_user_type(_wh(spark, root))
 
 
 # Referral programme
@@ -552,6 +550,86 @@ def incremental_refresh_lookback(spark: SparkSession, root: str) -> DataFrame:
                                                   wh.raw("products"))
 
 
+def dashboard_snapshot_reads(spark: SparkSession, root: str, run_id: str = "20240701T000000Z") -> DataFrame:
+    """Publish a nightly run, then read every dashboard figure from the release."""
+    warehouse_root = new_work_folder(spark, "warehouse")
+    nightly.nightly_build_publish(spark, root, warehouse_root, run_id, nightly.key_test_names(MART_TABLES))
+    return dashboard.dashboard_results(spark, warehouse_root)
+
+
+# Load times (UTC) at which the delivered rows are cut into batches for the referral fact.
+UPKEEP_BATCHES = tuple(dt.datetime(2024, 6, day, tzinfo=dt.timezone.utc) for day in (1, 8, 15, 22))
+
+
+def referral_fact_upkeep(spark: SparkSession, root: str,
+                         bounds: tuple[dt.datetime, ...] = UPKEEP_BATCHES) -> DataFrame:
+    """Bring a stored referral fact up to date batch by batch; what each batch changed."""
+    wh, stored = _wh(spark, root), ReferralFact(spark, new_work_folder(spark, "referral_fact"))
+    loaded = F.col("_ingested_at")
+    for batch, (start, end) in enumerate(zip((None, *bounds), (*bounds, None)), 1):
+        due = F.lit(True)
+        if start is not None:
+            due = due & (loaded >= F.lit(start))
+        if end is not None:
+            due = due & (loaded < F.lit(end))
+        stored.apply_deliveries(batch, {t: wh.raw(t).filter(due) for t in stored.state})
+    return stored.log()
+
+
+def backfill_replay(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 3, 1),
+                    last_day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Store the incrementally refreshed purchase fact, then rebuild a range of its days from all deliveries."""
+    stored = backfill.purchase_days(spark, new_work_folder(spark, "purchase_days"))
+    stored.append(incremental_refresh_lookback(spark, root), "refreshed")
+    backfill.backfill(stored, _wh(spark, root).fct_purchase, first_day, last_day)
+    return stored.read()
+
+
+def inactive_account_erasure(spark: SparkSession, root: str,
+                             inactive_since: dt.datetime = dt.datetime(2024, 5, 1)) -> DataFrame:
+    """Store the delivered users and referrals, and erase the personal data of inactive accounts there."""
+    wh, stored = _wh(spark, root), erasure.PersonalData(spark, new_work_folder(spark, "personal_data"))
+    for name, table in stored.tables.items():
+        table.append(wh.raw(name), "delivered")
+    before = stored.counts()
+    stored.erase(erasure.inactive_accounts(wh.raw("app_users"), wh.raw("purchases"), wh.raw("app_events"),
+                                           inactive_since), inactive_since)
+    return erasure.erasure_report(before, stored.counts())
+
+
+def churn_scores(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 6, 3)) -> DataFrame:
+    """How likely each active user is to leave, by a model learned 28 days earlier.
+
+    The model and its quality on users that it did not learn from are stored.
+    """
+    events, folder = _wh(spark, root).stg_events, new_work_folder(spark, "churn")
+    before = cutoff - churn.WINDOW
+    past = churn.with_outcome(churn.habits(events, before), events, before)
+    past.write.parquet(join_path(folder, "past"))
+    past = spark.read.parquet(join_path(folder, "past"))
+    churn.fit(past.filter(~churn.held_out())).write.parquet(join_path(folder, "model"))
+    model = spark.read.parquet(join_path(folder, "model"))
+    churn.quality(churn.score(past.filter(churn.held_out()), model)).write.parquet(join_path(folder, "quality"))
+    users = churn.with_outcome(churn.habits(events, cutoff), events, cutoff)
+    return churn.score(users, model).select("user_id", "churned", "churn_probability")
+
+
+def event_store_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """Append the events of each load month to a stored table that packs its small files."""
+    events = _wh(spark, root).raw("app_events")
+    stored = StoredTable(spark, new_work_folder(spark, "event_store"), RAW_SCHEMAS["app_events"])
+    month = F.trunc(utc_date("_ingested_at"), "month")
+    log, total = [], 0
+    for load_month in sorted(row[0] for row in events.select(month).distinct().collect()):
+        stored.append(events.filter(month == F.lit(load_month)), str(load_month))
+        added = sum(e.rows for e in stored.files(lambda e: e.batch == str(load_month)))
+        stored.pack()
+        stored.remove_replaced()
+        total += added
+        log.append((load_month, added, total, len(stored.files())))
+    return spark.createDataFrame(log, "load_month date, rows_added bigint, total_rows bigint, data_files int")
+
+
 # Programme health
 def points_discrepancy(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)

@@ -19,7 +19,7 @@ from fundflow.sources.raw import read_raw
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, strict: bool = True,
+    def __init__(self, spark: SparkSession, root: str | None, strict: bool = True,
                  raw: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
@@ -28,6 +28,8 @@ class Warehouse:
         self._stored: set[str] = set()
 
     def raw(self, table: str) -> DataFrame:
+        if table not in self._raw and self.root is None:
+            raise LookupError(f"{table}: a published release holds no raw deliveries")
         if table not in self._raw:
             self._raw[table] = read_raw(self.spark, self.root, table, self.strict)
         return self._raw[table]
@@ -109,7 +111,12 @@ class Warehouse:
         filters reach the Parquet scans (a filter cannot be moved below the current-row
         de-duplication of raw rows without changing which copy is current).
         """
-        run_id = snapshots.current_run(spark, warehouse_root)
+        return cls.of_run(spark, warehouse_root, snapshots.current_run(spark, warehouse_root), raw_root)
+
+    @classmethod
+    def of_run(cls, spark: SparkSession, warehouse_root: str, run_id: str,
+               raw_root: str | None = None) -> "Warehouse":
+        """The stored staging tables and marts of a run. Without raw_root, nothing else can be read."""
         tables = {name: spark.read.parquet(path) for name, path in
                   snapshots.committed_tables(spark, warehouse_root, run_id).items()}
         return cls(spark, raw_root).use(tables)
