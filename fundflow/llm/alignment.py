@@ -20,7 +20,7 @@ from fundflow.llm.tables import stored
 # How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Text and documents whose bitmaps are built together, which bounds a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 4096
 
 ROWS = ("block bigint, place int, id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -28,9 +28,9 @@ ROWS = ("block bigint, place int, id bigint, n_a bigint, n_b bigint, n_groups bi
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer: texts to lists of ids, and the bytes of every id with their number."""
+    """A tokenizer: a text to its ids, and the bytes of every id with their number."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[str], list[int]]
     tokens: list[bytes]
     lengths: np.ndarray
 
@@ -45,7 +45,7 @@ def byte_vocabulary(path: str) -> Vocabulary:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return Vocabulary(lambda texts: [coder.encode_ordinary(" " + text) for text in texts], tokens,
+    return Vocabulary(lambda text: coder.encode_ordinary(" " + text), tokens,
                       np.array([len(x) for x in tokens], dtype=np.int64))
 
 
@@ -56,16 +56,16 @@ def piece_vocabulary(path: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     tokens = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
               for i, piece in ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))]
-    return Vocabulary(lambda texts: model.encode(texts, num_threads=1), tokens,
+    return Vocabulary(model.encode, tokens,
                       np.array([len(x) for x in tokens], dtype=np.int64))
 
 
 class _Side:
     """The tokens of one tokenizer in many texts, as places in the texts' joined bytes."""
 
-    def __init__(self, ids: list[list[int]], vocabulary: Vocabulary):
+    def __init__(self, ids: list[np.ndarray], vocabulary: Vocabulary):
         self.sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        self.ids = np.concatenate([np.array(x, dtype=np.int64) for x in ids]) if ids else np.empty(0, dtype=np.int64)
+        self.ids = np.concatenate([np.empty(0, dtype=np.int64), *ids])
         lengths = vocabulary.lengths[self.ids]
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
@@ -121,12 +121,12 @@ def _bitmaps(pair: np.ndarray, place: np.ndarray, plane: int) -> dict[str, pa.Ar
 def _aligned(block: int, ids: list, texts: list[str], one: Vocabulary, other: Vocabulary) -> Iterator[pa.RecordBatch]:
     """The rows of a block of documents, then its bitmaps."""
     n_rows, whole, found = len(ids), [], ([], [])
-    for place, (text, a, b) in enumerate(zip(texts, one.encode(texts), other.encode(texts))):
-        data = (" " + text).encode() if text else None
-        if data and all(b"".join(map(v.tokens.__getitem__, x)) == data for v, x in ((one, a), (other, b))):
+    for place, text in enumerate(texts):
+        data, coded = (" " + text).encode(), [v.encode(text) for v in (one, other)]
+        if text and all(b"".join(map(v.tokens.__getitem__, x)) == data for v, x in zip((one, other), coded)):
             whole.append(place)
-            found[0].append(a)
-            found[1].append(b)
+            for side, x in zip(found, coded):
+                side.append(np.array(x, dtype=np.int32))
     a, b = _Side(found[0], one), _Side(found[1], other)
     counts, groups = np.zeros((4, n_rows), dtype=np.int64), [""] * n_rows
     if whole:
@@ -183,25 +183,27 @@ def _align(byte_path: str, piece_path: str):
     return run
 
 
-def _returned(table: pa.Table) -> pa.Table:
+def _returned(maps: pa.Table, scores: pa.Table) -> pa.Table:
     """What the bitmaps of one block return to its documents: the sum of scores, and the best links."""
-    places = int(max(x.as_py()[-1] for x in table.column("words"))) * 64 + 64
-    sums, best = np.zeros(places, dtype=np.int64), np.zeros(places, dtype=np.int64)
-    for batch in table.to_batches():
+    scores = scores.sort_by("pair")
+    pairs, score = scores.column("pair").to_numpy(), scores.column("score").to_numpy()
+    best = scores.column("best").to_numpy().astype(np.int64)
+    sums = np.zeros((2, BLOCK_ROWS), dtype=np.int64)
+    for batch in maps.to_batches():
         sizes = batch.column("words").value_lengths().to_numpy()
         words, bits = (batch.column(c).flatten().to_numpy() for c in ("words", "bits"))
         at, bit = np.nonzero(np.unpackbits(np.ascontiguousarray(bits).view(np.uint8).reshape(-1, 8), axis=1,
                                            bitorder="little"))
+        place, row = words[at].astype(np.int64) * 64 + bit, np.repeat(np.arange(len(sizes)), sizes)[at]
         # Plane 0 counts one link, plane k counts 2 ** (k - 1) further ones.
-        links = 1 << np.maximum(batch.column("plane").to_numpy() - 1, 0)
-        place = words[at].astype(np.int64) * 64 + bit
-        row = np.repeat(np.arange(len(sizes)), sizes)[at]
-        np.add.at(sums, place, (links * batch.column("score").to_numpy())[row])
-        np.add.at(best, place, (links * batch.column("best").to_numpy(zero_copy_only=False))[row])
-    used = np.flatnonzero(sums)
-    return pa.table({"block": pa.array(np.full(len(used), table.column("block")[0].as_py())),
-                     "place": pa.array(used.astype(np.int32)), "n_best": pa.array(best[used]),
-                     "count_sum": pa.array(sums[used])})
+        links = 1 << np.maximum(batch.column("plane").to_numpy().astype(np.int64) - 1, 0)
+        known = np.searchsorted(pairs, batch.column("pair").to_numpy())
+        np.add.at(sums[0], place, (links * best[known])[row])
+        np.add.at(sums[1], place, (links * score[known])[row])
+    used = np.flatnonzero(sums[1])
+    return pa.table({"block": pa.array(np.full(len(used), maps.column("block")[0].as_py())),
+                     "place": pa.array(used.astype(np.int32)), "n_best": pa.array(sums[0][used]),
+                     "count_sum": pa.array(sums[1][used])})
 
 
 class Alignment(NamedTuple):
@@ -226,7 +228,8 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
 
     Each block of documents gives one compressed bitmap a pair, and further planes for pairs linked
     more than once in a document. Blocks hold different documents, so the bits of all blocks add up to
-    the documents of a pair. The counts then go back along the bitmaps, one block a group.
+    the documents of a pair. The counts of a block's pairs then meet its bitmaps,
+    which return them to its documents.
 
     A text that is NULL or empty, or that its tokens do not give back byte by byte, has no tokens: its
     counts are 0 and its groups empty. Repeated rows count each.
@@ -248,8 +251,12 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
     scores = counts.join(highest, "a").select("pair", "score", (F.col("score") == F.col("highest")).alias("best"))
     total = counts.agg(F.sum("maps")).first()[0] or 0
     hot = counts.filter(F.col("maps") >= max(2, int(total * hot_share(docs.sparkSession)))).select("pair")
-    scored = join_splitting_hot_keys(maps.drop("documents"), scores, ["pair"], hot=hot, right_unique=True)
-    sums = scored.groupBy("block").applyInArrow(_returned, "block bigint, place int, n_best bigint, count_sum bigint")
+    held = maps.filter("plane = 0").select("block", "pair")
+    scored = join_splitting_hot_keys(held, scores, ["pair"], hot=hot, right_unique=True)
+    # New column ids, as both sides come from the same table.
+    scored = scored.select(*[F.col(c).alias(c) for c in scored.columns])
+    sums = maps.drop("documents").groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(
+        _returned, "block bigint, place int, n_best bigint, count_sum bigint")
     documents = aligned.filter("pair is null").join(sums, ["block", "place"], "left").select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "groups",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
