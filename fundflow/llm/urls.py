@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from fundflow.llm.hashing import mix
 from fundflow.llm.tables import stored
 
-# Chance that a filter of a cascade lets a key through by mistake.
+# Chance that a filter of a cascade lets a key through by mistake. The first filter's is lower, and lower still
+# for so many keys that more than MOST_MISTAKEN of them would pass it.
 FALSE_POSITIVES = 0.5
 FIRST_FALSE_POSITIVES = 0.001
+MOST_MISTAKEN = 1_000_000
 # Listed keys that one cascade may hold. Its filters then stay below 64 MB.
 MOST_KEYS = 20_000_000
 
@@ -102,8 +104,9 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """
     inside, outside = listed.distinct(), universe.join(listed, "key", "left_anti").distinct()
     levels: list[Level] = []
+    first = min(FIRST_FALSE_POSITIVES, MOST_MISTAKEN / max(1, universe.count()))
     while True:
-        level = Level.build(inside, len(levels), FALSE_POSITIVES if levels else FIRST_FALSE_POSITIVES)
+        level = Level.build(inside, len(levels), FALSE_POSITIVES if levels else first)
         if level is None:
             return Cascade(levels)
         levels.append(level)
@@ -117,14 +120,15 @@ def _let_through(level: Level):
     return holds
 
 
-def _keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:
-    """What a rule for the URL could be: each host or parent domain with each start of the path.
+def _keys(host: Column, path: Column, labels: Sequence[int], lengths: Sequence[int]) -> Column:
+    """What a rule for the URL could be: the host or parent domain of each number of labels that a rule
+    has, with the start of the path of each length that one has.
 
     Longest first: by the length of both together, then by that of the host.
     """
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    dots = F.length(host) - F.length(F.translate(host, ".", ""))
+    domains = F.filter(F.array(*[F.when(dots >= n - 1, F.substring_index(host, ".", -n)) for n in labels]),
+                       lambda x: x.isNotNull())
     starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths]),
                       lambda x: x.isNotNull())
     pairs = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.struct(
@@ -145,9 +149,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col:
     judged exactly, in the scan, without a join.
     """
     spark = pages.sparkSession
-    lengths = sorted({len(path) for _, _, path in rules})
+    labels, lengths = sorted({host.count(".") + 1 for _, host, _ in rules}), sorted({len(path) for _, _, path in rules})
     url = F.col(url_col)
-    keys = _keys(host_of(url), path_of(url), lengths) if lengths else F.array().cast("array<string>")
+    keys = _keys(host_of(url), path_of(url), labels, lengths) if lengths else F.array().cast("array<string>")
     marked = pages.select(*[pages[c] for c in pages.columns], keys.alias("__keys"))
     universe = stored(marked.select(F.explode(F.transform("__keys", lambda key: F.xxhash64(key))).alias("key")).distinct(),
                       "url-keys")
@@ -156,20 +160,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url_col:
                                             "rule string").select(F.xxhash64("rule").alias("key")), universe)
         for verdict in ("allow", "block"))
 
-    @F.arrow_udf("struct<place: int, blocked: boolean>")
-    def first_listed(keys: pa.Array) -> pa.Array:
-        flat, ends = _hashes(keys.flatten()), np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))
+    @F.arrow_udf("struct<rule: string, verdict: string>")
+    def first_listed(keys: pa.Array, hashes: pa.Array) -> pa.Array:
+        flat, ends = _hashes(hashes.flatten()), np.cumsum(hashes.value_lengths().to_numpy(zero_copy_only=False))
         block = blocked.holds(flat)
         listed = np.flatnonzero(block | allowed.holds(flat))
         starts = np.concatenate(([0], ends[:-1]))[:len(ends)]
         first = np.append(listed, len(flat))[np.searchsorted(listed, starts)]
         none = first >= ends
-        return pa.StructArray.from_arrays(
-            [pa.array((first - starts).astype(np.int32), mask=none),
-             pa.array(np.append(block, False)[first], mask=none)], names=["place", "blocked"])
-
-    found = marked.withColumn("__found", first_listed(F.transform("__keys", lambda key: F.xxhash64(key))))
-    verdict = F.when(F.col("__found.blocked"), "block").when(~F.col("__found.blocked"), "allow").otherwise(otherwise)
+        verdict = np.where(none, otherwise, np.where(np.append(block, False)[first], "block", "allow"))
+        return pa.StructArray.from_arrays([keys.flatten().take(pa.array(first, mask=none)), pa.array(verdict, pa.string())],
+                                          names=["rule", "verdict"])
+
+    # Spark fails on Python functions that it has moved next to the lambdas of their arguments. It leaves one
+    # where it is that uses a column twice and does not count as repeatable.
+    judge = first_listed.asNondeterministic()
+    found = marked.withColumn("__found", judge("__keys", F.transform("__keys", lambda key: F.xxhash64(key))))
     return found.select(*[found[c] for c in pages.columns], F.struct(
-        host_of(url).alias("host"), path_of(url).alias("path"),
-        F.get("__keys", F.col("__found.place")).alias("rule"), verdict.alias("verdict")).alias("judged"))
+        host_of(url).alias("host"), path_of(url).alias("path"), F.col("__found.rule"), F.col("__found.verdict"))
+        .alias("judged"))

@@ -270,6 +270,13 @@ def test_urls_match_the_longest_rule(spark):
                 if (host.lower() == h or host.lower().endswith("." + h)) and path.startswith(p)]
         assert tuple(r.judged) == (host.lower(), path, *(max(fits)[1:] if fits else (None, "allow")))
     assert judge_urls(pages.limit(0), rules).count() == 0
+    whole = sorted((r.judged.verdict, str(r.judged.rule)) for r in judge_urls(pages, rules).collect())
+    for i, column in enumerate(("verdict", "rule")):
+        alone = judge_urls(pages, rules).select(f"judged.{column}")
+        assert sorted(str(r[0]) for r in alone.collect()) == sorted(x[i] for x in whole)
+    counts = dict(judge_urls(pages, rules).groupBy("judged.verdict").count().collect())
+    blocked = judge_urls(pages, rules).filter("judged.verdict = 'block'").count()
+    assert counts.get("block", 0) == blocked == sum(x[0] == "block" for x in whole)
     assert {r.judged.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
 
 
