@@ -59,13 +59,11 @@ def _count_rank(rank: int):
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 words, near-duplicates kept apart."""
     docs = read_table(spark, root, "documents")
-    # Only documents with near-duplicates need a cluster, which keeps the joined table small.
-    copies = (near_duplicates(docs).filter(~F.col("kept"))
-              .select(F.col("doc_id").alias("near_id"), "component_id").distinct())
-    copies = stored(copies, "copies")
-    clusters = copies.union(copies.select("component_id", "component_id").distinct())
-    clustered = docs.join(clusters, docs["doc_id"].cast("long") == clusters["near_id"], "left")
-    return pack_documents(clustered, cluster_col="component_id")
+    # Only documents with near-duplicates have a cluster to keep apart.
+    copies = stored(near_duplicates(docs).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("id"), F.col("component_id").alias("cluster")).distinct(), "copies")
+    clusters = copies.union(copies.select("cluster", "cluster").distinct())
+    return pack_documents(docs, clusters=clusters)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

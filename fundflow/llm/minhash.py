@@ -57,9 +57,10 @@ def signatures(shingles: np.ndarray, owner: np.ndarray, sets: int, size: int) ->
                       np.uint64(j << 32) | (draw >> np.uint64(32)))
         open_sets = best.reshape(sets, size).max(axis=1) >= np.uint64((j + 1) << 32)
         needed = open_sets[owner]
-        if not needed.any():
+        left = np.count_nonzero(needed)
+        if not left:
             break
-        if needed.mean() < 0.8 or j + 1 == WRITTEN_OUT_AFTER:
+        if left < 0.8 * len(needed) or j + 1 == WRITTEN_OUT_AFTER:
             shingles, owner = shingles[needed], owner[needed]
             swaps = [x[needed] for x in swaps]
             order = None if order is None else order[needed]

@@ -5,11 +5,11 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text packed in one group. Best fit leaves nothing to gain from larger groups.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 # What a document counts for besides its text.
 ROW_BYTES = 256
 
@@ -70,34 +70,34 @@ def _bits(values: list) -> list[int]:
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id",
                    text_col: str = "text", source_col: str = "source",
-                   cluster_col: str | None = None) -> DataFrame:
+                   clusters: DataFrame | None = None) -> DataFrame:
     """Best-fit packing of whole texts into sequences of at most `capacity` words.
 
-    No sequence holds two documents of one source, of equal text or of one cluster of duplicates, a
-    value of cluster_col. A NULL cluster shares sequences with any other. Documents longer than a sequence are
+    No sequence holds two documents of one source, of equal text or of one cluster of duplicates.
+    clusters has a row (id, cluster) for each document in a cluster; documents without one share sequences with
+    any other. Documents longer than a sequence are
     cut into pieces between words; full pieces fill a sequence each. Every word of every document
     is packed once.
 
     Returns one row per sequence: ``bin_id``, ``size`` in words, ``doc_ids``, ``pieces`` (document,
     source, first word, words) and ``text``, the pieces joined by blank lines.
 
-    Documents are dealt at random to groups of about GROUP_BYTES of text. Within a group the
+    Documents are dealt at random to groups of about GROUP_BYTES of text, which is the only time that
+    texts move; the clusters of a group join it there. Within a group the
     largest pieces come first. Rows without words are left out, as there is nothing to pack. A NULL
     source shares sequences with any other. Repeated rows are packed each, in different sequences.
     """
-    cluster = F.col(cluster_col) if cluster_col else F.lit(None)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.col(source_col).cast("string").alias("source"), cluster.cast("string").alias("cluster"),
-                       F.xxhash64(text_col).alias("content"))
+                       F.col(source_col).cast("string").alias("source"), F.xxhash64(text_col).alias("content"))
     total = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     groups = total // GROUP_BYTES + 1
 
-    def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar, ...], table: pa.Table, near: dict[int, int]) -> pa.Table:
         ids, sources = table.column("doc_id").to_pylist(), table.column("source").to_pylist()
         source_bits = _bits(sources)
-        copies, clusters = (_bits(table.column(c).to_pylist()) for c in ("content", "cluster"))
+        copies, alike = _bits(table.column("content").to_pylist()), _bits([near.get(i) for i in ids])
         shift = max(copies, default=0).bit_length()
-        cluster_bits = [a | b << shift for a, b in zip(copies, clusters)]
+        cluster_bits = [a | b << shift for a, b in zip(copies, alike)]
         pieces = []
         for row, text in enumerate(table.column("text")):
             for start, size, a, b in _pieces(text.as_py() or "", capacity):
@@ -115,8 +115,21 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, id_col: str = "doc_id"
             "text": "\n\n".join(texts[x[1]].as_py()[x[3]:x[4]] for x in items),
         } for i, items in enumerate(bins.items)], schema=_SCHEMA)
 
-    return (rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-            .groupBy("group").applyInArrow(pack, BINS))
+    def alone(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return pack(key, table, {})
+
+    def with_clusters(key: tuple[pa.Scalar, ...], table: pa.Table, own: pa.Table) -> pa.Table:
+        return pack(key, table, dict(zip(own.column("id").to_pylist(), own.column("cluster").to_pylist())))
+
+    def dealt(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(groups)).alias("group")
+
+    # Rows without an id are dealt by their text.
+    grouped = rows.select("*", dealt(F.coalesce("doc_id", "content"))).groupBy("group")
+    if clusters is None:
+        return grouped.applyInArrow(alone, BINS)
+    own = clusters.select(F.col("id").cast("long").alias("id"), F.col("cluster").cast("long").alias("cluster"))
+    return grouped.cogroup(own.select("*", dealt(F.col("id"))).groupBy("group")).applyInArrow(with_clusters, BINS)
 
 
 _SCHEMA = pa.schema([

@@ -40,4 +40,5 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     total = np.full(runs, width, dtype=np.uint64)
     for i, factor in enumerate(powers(BASE, width + 1)[1:]):
         total += words[i:i + runs] * factor
-    return np.unique(mix(total))
+    total = np.sort(mix(total))
+    return total[np.append(True, total[1:] != total[:-1])]
