@@ -22,8 +22,14 @@ LEAST_SCORE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sets lang to the language found, and drops texts without letters or in no known language."""
-    found = docs.withColumn("__found", language_of(learn_languages(docs), "text"))
+    """Sets lang to the language found, and drops texts without letters or in no known language.
+
+    Without any labelled text no language is known, and all rows stay as they are.
+    """
+    learned = learn_languages(docs)
+    if not learned.languages:
+        return docs
+    found = docs.withColumn("__found", language_of(learned, "text"))
     known = found.filter((F.col("__found.lang") != "und") & (F.col("__found.score") >= LEAST_SCORE))
     return known.withColumn("lang", F.col("__found.lang")).select(*docs.columns)
 
