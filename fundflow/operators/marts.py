@@ -194,10 +194,10 @@ FIRST_PURCHASE_SQL = with_staging(_FIRST_PURCHASE_BODY, "stg_purchases")
 _FCT_REFERRAL_BODY = """
 WITH timed AS (
   SELECT r.*, m.* EXCLUDE (referral_id, user_id), f.first_purchase_at,
-    list_min([f.first_purchase_at, m.school_linked_at]) AS qualifying_action_at,
+    least(f.first_purchase_at, m.school_linked_at) AS qualifying_action_at,
     date_diff('hour', m.install_at, m.referral_applied_at) <= 48 AS within_48h_window
   FROM stg_referrals r
-  LEFT JOIN milestones m ON (m.referral_id, m.user_id) = (r.referral_id, r.referred_user_id)
+  LEFT JOIN milestones m ON m.referral_id = r.referral_id AND m.user_id = r.referred_user_id
   LEFT JOIN first_purchases f ON f.user_id = r.referred_user_id)
 SELECT referral_id, referrer_user_id, referred_email, referred_user_id, referral_code, sent_at,
   converted_at, status, install_at, referral_applied_at, onboarding_completed_at,
@@ -224,7 +224,7 @@ WITH ledger AS (
   FROM reward_events
   WINDOW same_reward AS (PARTITION BY referral_id, user_id, ifnull(reward_type, '')))
 SELECT DISTINCT
-  md5(printf('%d|%d|%s', referral_id, user_id, ifnull(reward_type, ''))) AS reward_id,
+  md5(referral_id || '|' || user_id || '|' || ifnull(reward_type, '')) AS reward_id,
   referral_id, user_id, reward_type, event_at AS awarded_at,
   if(referral_id IS NULL OR user_id IS NULL, NULL, first_redeemed) AS redeemed_at
 FROM ledger WHERE event_type = 'reward_awarded'"""
