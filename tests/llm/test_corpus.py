@@ -346,3 +346,14 @@ def test_pipeline_keeps_clean_documents(spark, docs, nothing, tmp_path):
         assert out.count() == 0 and (name == "pack" or out.columns == docs.columns)
     languages = corpus_pipeline.identify_language(spark, docs, "")
     assert languages.count() == docs.filter(F.length(F.regexp_replace("text", r"\s", "")) > 0).count()
+
+
+def test_pipeline_keeps_texts_when_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == docs.count()
+
+
+def test_one_url_with_many_labels_is_judged(spark):
+    url = "http://" + "a." * 8000 + "example.com/en/x"
+    found = judge_urls(spark.createDataFrame([(url,)], "url string"), [("block", "example.com", "/en/")])
+    assert found.select("judged.verdict", "judged.rule").collect() == [("block", "example.com/en/")]
