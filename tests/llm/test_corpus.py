@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -232,6 +233,27 @@ def test_copies_do_not_hide_disclosing_words(spark):
     assert len(got) == 1006 and all("Zephyrine" not in r.privacy.text for r in got)
 
 
+def test_harmless_words_stay(spark):
+    # Made-up texts: every document has words of its own, and some a contact that nobody shares.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    rows = [(i, " ".join([word() for _ in range(30)] + [f"+49 30 {1000000 + i}", "q.r@example.org"][:i % 3])) for i in range(300)]
+    changed = [word() for _ in range(40)]
+    rows += [(300 + i, " ".join([*changed[:i], word(), *changed[i + 1:], "+49 40 7654321"])) for i in range(20)]
+    got = sanitise(spark.createDataFrame(rows, "n long, text string"))
+    assert got.filter(F.size("privacy.spans") > 0).count() == 220
+    assert got.agg(F.sum(F.size("privacy.terms"))).first()[0] == 0
+
+
+def test_a_text_with_many_addresses_ends_soon(spark):
+    many = " ".join(f"word{i % 90} a{i}@b.example.org" for i in range(50_000))
+    started = time.monotonic()
+    row = sanitise(spark.createDataFrame([(many,)], "text string")).select(
+        F.size("privacy.spans"), "privacy.text").first()
+    assert row[0] == 50_000 and row[1] == re.sub(r"a[0-9]+@b.example.org", "[EMAIL]", many)
+    assert time.monotonic() - started < 60
+
+
 def test_packing_is_whole_and_keeps_conflicts_apart(docs, nothing):
     rows = {(r.doc_id, r.text): r for r in docs.collect()}
     packed = pack_documents(docs, capacity=300).collect()
