@@ -27,6 +27,13 @@ def _normal(passage: Column) -> Column:
     return F.when(text != "", text)
 
 
+def _pieces(lines: Column) -> Column:
+    """The different normalised lines and sentences of a passage. Sentences outlast wrapped lines."""
+    whole = F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " ")
+    pieces = F.transform(F.concat(lines, F.split(whole, r"(?<=[.!?]) ")), lambda x: _normal(F.array(x)))
+    return F.array_distinct(F.filter(pieces, lambda x: x.isNotNull()))
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", thread_col: str | None = None,
                 text_col: str = "text") -> DataFrame:
     """messages with ``reply``: parent_id, conversation_id, depth and the text without quotes.
@@ -35,8 +42,9 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", thread_col: str
     what the parent wrote, the second what the parent quoted. Normalised passages are hashed and
     joined to what messages (of the same thread, if thread_col is given) wrote themselves:
     preferably to one that wrote the first level in answer to the second, then to one that wrote
-    exactly the first level, then to one that wrote a line with which it begins. The smallest id
-    wins among equals, so a passage that many messages share still gives each reply one parent.
+    exactly the first level, then to the one that wrote most of its lines and sentences. A line
+    counts for the smallest id that wrote it, and the smallest id wins among equals, so a passage
+    that many messages share still gives each reply one parent.
 
     A conversation is named by the id of its first message, and (conversation_id, depth, id) is its
     reply order. A message without quotes, or whose quotes nobody wrote, starts a conversation, as
@@ -50,20 +58,18 @@ def link_quotes(messages: DataFrame, id_col: str = "message_id", thread_col: str
     own, first, second = (_normal(F.col(f"level{i}")) for i in range(3))
 
     def keys(passage: Column, answered: Column, lines: Column) -> Column:
-        single = F.transform(lines, lambda x: F.struct(F.lit(2).alias("rank"), F.xxhash64(_normal(F.array(x))).alias("key")))
+        pieces = F.transform(_pieces(lines), lambda x: F.struct(F.lit(2).alias("rank"), F.xxhash64(x).alias("key")))
         return F.when(passage.isNotNull(), F.concat(F.array(
             F.struct(F.lit(0).alias("rank"), F.xxhash64(passage, answered).alias("key")),
-            F.struct(F.lit(1).alias("rank"), F.xxhash64(passage).alias("key"))), single))
-
-    def filled(lines: Column) -> Column:
-        return F.filter(lines, lambda x: F.trim(x) != "")
+            F.struct(F.lit(1).alias("rank"), F.xxhash64(passage).alias("key"))), pieces))
 
-    written = (parsed.select("id", "thread", F.explode(keys(own, first, filled(F.col("level0")))).alias("k"))
+    written = (parsed.select("id", "thread", F.explode(keys(own, first, F.col("level0"))).alias("k"))
                .groupBy("thread", "k.rank", "k.key").agg(F.min("id").alias("parent")))
-    quoted = parsed.select("id", "thread", F.explode(
-        keys(first, second, F.slice(filled(F.col("level1")), 1, 1))).alias("k")).select("id", "thread", "k.*")
-    parents = (quoted.join(written, ["thread", "rank", "key"]).filter("parent <> id")
-               .groupBy("id").agg(F.min_by("parent", F.struct("rank", "parent")).alias("parent")))
+    quoted = parsed.select("id", "thread", F.explode(keys(first, second, F.col("level1"))).alias("k")).select(
+        "id", "thread", "k.*")
+    votes = (quoted.join(written, ["thread", "rank", "key"]).filter("parent <> id")
+             .groupBy("id", "rank", "parent").agg(F.count(F.lit(1)).alias("votes")))
+    parents = votes.groupBy("id").agg(F.min_by("parent", F.struct("rank", -F.col("votes"), "parent")).alias("parent"))
     placed = _roots(stored(parents, "parents")).select(F.struct("*").alias("__placed"))
 
     unquoted = F.trim(F.array_join(_at_level(_lines(text), 0), "\n"))

@@ -359,6 +359,17 @@ def test_quotes_rebuild_conversations(spark):
     assert got[5].parent_id == 1 and got[4].text == "Fine." and got[7].text is None
 
 
+def test_partial_and_wrapped_quotes_find_their_message(spark):
+    # Made-up messages. Message 1 shares its greeting with 2, which is the one quoted.
+    rows = [(1, "Hello all.\nThe build is red."), (2, "Hello all.\nThe release is late. Who can help with the notes?\nThanks."),
+            (3, "> [...]\n> The build is red.\nI will look."), (4, "> Hello all.\n> The release is\n> late. Who can help with\n> the notes?\nI can."),
+            (5, "> Bob wrote:\n> I can.\nGreat.")]
+    got = {r.message_id: r.reply for r in link_quotes(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: r.parent_id for i, r in got.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: 4}
+    assert (got[5].conversation_id, got[5].depth) == (2, 2)
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, nothing, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
