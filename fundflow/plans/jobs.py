@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from fundflow.functions.columns import utc_date, utc_wall_clock
 from fundflow.operators import (
     activity, alerts, approx, churn, features, forecast, graph, marts, network, product, programme, quality,
-    referrals, releases, runs, scd, staging, trust,
+    referrals, releases, runs, scd, sessions, staging, trust,
 )
 from fundflow.plans import backfill, dashboard, erasure, incremental, layers, nightly
+from fundflow.plans.active_users import ActiveUsers
+from fundflow.plans.log_index import LogIndex
 from fundflow.plans.upkeep import ReferralFact
 from fundflow.plans.warehouse import Warehouse
 from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, RAW_SCHEMAS
@@ -630,6 +632,29 @@ def event_store_upkeep(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(log, "load_month date, rows_added bigint, total_rows bigint, data_files int")
 
 
+def rolling_active_users(spark: SparkSession, root: str, late_from: dt.datetime = UPKEEP_BATCHES[0]) -> DataFrame:
+    """Weekly and monthly active users of every day, from daily summaries renewed by a later batch."""
+    events, stored = _wh(spark, root).raw("app_events"), ActiveUsers(spark, new_work_folder(spark, "active_users"))
+    late = F.coalesce(F.col("_ingested_at") >= F.lit(late_from), F.lit(False))
+    stored.apply_deliveries(1, events.filter(~late), events.filter(~late))
+    stored.apply_deliveries(2, events.filter(late), events)
+    return stored.rolling()
+
+
+def log_phrase_history(spark: SparkSession, root: str,
+                       phrases: tuple[str, ...] = ("exit code", "SKIPPED", "schéma", "Traceback")) -> DataFrame:
+    """In how many runs phrases were logged, from an index to which the latest run is added last."""
+    logs, index = _wh(spark, root).raw("run_logs"), LogIndex(spark, new_work_folder(spark, "log_index"))
+    latest = F.lit(logs.agg(F.max("run_id")).first()[0])
+    index.add(logs.filter(F.col("run_id") < latest), "earlier")
+    index.add(logs.filter(F.col("run_id") == latest), "latest")
+    return index.history(phrases)
+
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.app_sessions(_wh(spark, root).stg_events)
+
+
 # Programme health
 def points_discrepancy(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
