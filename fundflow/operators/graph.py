@@ -110,17 +110,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     n_nodes = labels.count()
     while True:
         msgs = (join_splitting_hot_keys(edges, labels, ["node"], hot=hubs)
-                .select(F.col("b").alias("node"), F.col("label")))
-        best = (labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")))
+                .select(F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old")))
+        best = (labels.withColumn("old", F.col("label")).unionByName(msgs).groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         hot_labels = hot_keys(labels, ["label"], total=n_nodes)
         new = (join_splitting_hot_keys(best, hop, ["label"], "left", hot=hot_labels,
                                        right_unique=True)
-               .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+               .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -9,8 +9,9 @@ folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.columns import utc_date, utc_wall_clock
@@ -20,7 +21,9 @@ from fundflow.operators import (
 )
 from fundflow.plans import backfill, dashboard, erasure, incremental, layers, nightly
 from fundflow.plans.active_users import ActiveUsers
+from fundflow.plans.closing import PointsLedger
 from fundflow.plans.log_index import LogIndex
+from fundflow.plans.rings import Rings
 from fundflow.plans.upkeep import ReferralFact
 from fundflow.plans.warehouse import Warehouse
 from fundflow.schemas import DOMAIN_KEYS, MART_TABLES, RAW_SCHEMAS
@@ -563,10 +566,8 @@ def dashboard_snapshot_reads(spark: SparkSession, root: str, run_id: str = "2024
 UPKEEP_BATCHES = tuple(dt.datetime(2024, 6, day, tzinfo=dt.timezone.utc) for day in (1, 8, 15, 22))
 
 
-def referral_fact_upkeep(spark: SparkSession, root: str,
-                         bounds: tuple[dt.datetime, ...] = UPKEEP_BATCHES) -> DataFrame:
-    """Bring a stored referral fact up to date batch by batch; what each batch changed."""
-    wh, stored = _wh(spark, root), ReferralFact(spark, new_work_folder(spark, "referral_fact"))
+def _deliveries(bounds: tuple[dt.datetime, ...]) -> Iterator[tuple[int, Column]]:
+    """Number and condition of each batch of rows, cut at some load times."""
     loaded = F.col("_ingested_at")
     for batch, (start, end) in enumerate(zip((None, *bounds), (*bounds, None)), 1):
         due = F.lit(True)
@@ -574,10 +575,36 @@ def referral_fact_upkeep(spark: SparkSession, root: str,
             due = due & (loaded >= F.lit(start))
         if end is not None:
             due = due & (loaded < F.lit(end))
+        yield batch, due
+
+
+def referral_fact_upkeep(spark: SparkSession, root: str,
+                         bounds: tuple[dt.datetime, ...] = UPKEEP_BATCHES) -> DataFrame:
+    """Bring a stored referral fact up to date batch by batch; what each batch changed."""
+    wh, stored = _wh(spark, root), ReferralFact(spark, new_work_folder(spark, "referral_fact"))
+    for batch, due in _deliveries(bounds):
         stored.apply_deliveries(batch, {t: wh.raw(t).filter(due) for t in stored.state})
     return stored.log()
 
 
+def fraud_ring_changes(spark: SparkSession, root: str, bounds: tuple[dt.datetime, ...] = UPKEEP_BATCHES) -> DataFrame:
+    """Bring stored abuse rings up to date batch by batch; the accounts whose ring each batch changed."""
+    wh, stored = _wh(spark, root), Rings(spark, new_work_folder(spark, "rings"))
+    for batch, due in _deliveries(bounds):
+        stored.apply_deliveries(batch, wh.raw("app_users").filter(due), wh.raw("referrals").filter(due))
+    return stored.changes()
+
+
+def school_points_closing(spark: SparkSession, root: str) -> DataFrame:
+    """Close the first half of 2024 month by month, then post what arrived after it."""
+    wh, ledger = _wh(spark, root), PointsLedger(spark, new_work_folder(spark, "school_points"))
+    for closing in range(1, 7):
+        before = F.col("_ingested_at") < F.lit(dt.datetime(2024, closing + 1, 1, tzinfo=dt.timezone.utc))
+        ledger.close(closing, wh.raw("purchases").filter(before), wh.raw("app_users").filter(before))
+    ledger.close(7, wh.raw("purchases"), wh.raw("app_users"))
+    return ledger.statements.read()
+
+
 def backfill_replay(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 3, 1),
                     last_day: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     """Store the incrementally refreshed purchase fact, then rebuild a range of its days from all deliveries."""
