@@ -87,6 +87,19 @@ def first_purchase(stg_purchases: DataFrame) -> DataFrame:
     return stg_purchases.groupBy("user_id").agg(F.min("purchased_at").alias("first_purchase_at"))
 
 
+def with_eligibility(df: DataFrame, window_hours: int = 48) -> DataFrame:
+    """Add the qualifying action, the window flag and reward eligibility to invitations with their milestones."""
+    within = hour_boundaries_between("install_at", "referral_applied_at") <= F.lit(window_hours)
+    # An unknown status does not stand in the way; an unknown time does.
+    eligible = (F.coalesce(F.col("status") == "converted", F.lit(True))
+                & F.col("onboarding_completed_at").isNotNull()
+                & F.col("qualifying_action_at").isNotNull()
+                & F.coalesce(F.col("within_48h_window"), F.lit(False)))
+    return (df.withColumn("qualifying_action_at", F.least("first_purchase_at", "school_linked_at"))
+            .withColumn("within_48h_window", within)
+            .withColumn("eligible_referral", eligible))
+
+
 def fct_referral(stg_referrals: DataFrame, stg_events: DataFrame, stg_purchases: DataFrame,
                  window_hours: int = 48) -> DataFrame:
     """Each invitation with milestones, first purchase, qualifying action and eligibility.
@@ -99,15 +112,7 @@ def fct_referral(stg_referrals: DataFrame, stg_events: DataFrame, stg_purchases:
     firsts = first_purchase(stg_purchases).withColumnRenamed("user_id", "referred_user_id")
     r = left_join_nonnull(stg_referrals, milestones, ["referral_id", "referred_user_id"])
     r = left_join_nonnull(r, firsts, ["referred_user_id"])
-    within = hour_boundaries_between("install_at", "referral_applied_at") <= F.lit(window_hours)
-    # An unknown status does not stand in the way; an unknown time does.
-    eligible = (F.coalesce(F.col("status") == "converted", F.lit(True))
-                & F.col("onboarding_completed_at").isNotNull()
-                & F.col("qualifying_action_at").isNotNull()
-                & F.coalesce(F.col("within_48h_window"), F.lit(False)))
-    return (r.withColumn("qualifying_action_at", F.least("first_purchase_at", "school_linked_at"))
-            .withColumn("within_48h_window", within)
-            .withColumn("eligible_referral", eligible)
+    return (with_eligibility(r, window_hours)
             .select("referral_id", "referrer_user_id", "referred_email", "referred_user_id",
                     "referral_code", "sent_at", "converted_at", "status", "install_at",
                     "referral_applied_at", "onboarding_completed_at", "school_linked_at",

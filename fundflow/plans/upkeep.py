@@ -35,13 +35,57 @@ FACT = T.StructType([
     T.StructField("within_48h_window", T.BooleanType()), T.StructField("eligible_referral", T.BooleanType())])
 
 
-class ReferralFact:
-    """The stored referral fact and its state under one folder."""
+class ReferralDeliveries:
+    """Delivered rows that referrals depend on, stored under one folder, and which referrals a batch can change."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.state = {name: StoredTable(spark, join_path(root, name), T.StructType(
             [f for f in RAW_SCHEMAS[name].fields if f.name in columns])) for name, columns in STATE.items()}
+
+    def keep(self, batch: str, new: dict[str, DataFrame]) -> None:
+        """Store what later batches need. Of events, those count that carry a referral or once did."""
+        events = new["app_events"].select(*STATE["app_events"])
+        carrying = events.filter("referral_id is not null")
+        known = self.state["app_events"].read().select("event_id").union(carrying.select("event_id"))
+        lost = events.filter("referral_id is null").join(known, "event_id", "left_semi")
+        self.state["app_events"].append(carrying.unionByName(lost), batch)
+        for name in ("referrals", "purchases"):
+            self.state[name].append(new[name].select(*STATE[name]), batch)
+
+    def affected(self, batch: str) -> DataFrame:
+        """Ids of the referrals that the rows of a batch can change (referral_id), written once."""
+        rows = {name: table.read() for name, table in self.state.items()}
+        new = {name: table.read(table.files(lambda e: e.batch == batch)) for name, table in self.state.items()}
+        by_event = rows["app_events"].join(new["app_events"].select("event_id"), "event_id", "left_semi")
+        buyers = rows["purchases"].join(new["purchases"].select("purchase_id"), "purchase_id", "left_semi")
+        by_purchase = rows["referrals"].join(buyers.select(F.col("user_id").alias("referred_user_id")),
+                                             "referred_user_id", "left_semi")
+        ids = [df.select("referral_id") for df in (new["referrals"], by_event, by_purchase)]
+        table = StoredTable(self.spark, join_path(self.root, "affected", batch), "referral_id bigint")
+        table.replace(table.files(), ids[0].union(ids[1]).union(ids[2]).filter("referral_id is not null").distinct())
+        return table.read()
+
+    def rows_of(self, affected: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All stored versions of the referrals, events and purchases that some referrals depend on."""
+        referrals = self.state["referrals"].read().join(affected, "referral_id", "left_semi")
+        events, purchases = self.state["app_events"].read(), self.state["purchases"].read()
+        users = referrals.select(F.col("referred_user_id").alias("user_id")).filter("user_id is not null")
+        return (referrals, _versions(events, "event_id", events.join(affected, "referral_id", "left_semi")),
+                _versions(purchases, "purchase_id", purchases.join(users, "user_id", "left_semi")))
+
+    def compute(self, affected: DataFrame) -> DataFrame:
+        """The fact rows of some referrals from everything stored."""
+        referrals, events, purchases = self.rows_of(affected)
+        return marts.fct_referral(staging.stg_referrals(referrals), staging.current_rows(events, "event_id"),
+                                  staging.current_rows(purchases, "purchase_id"))
+
+
+class ReferralFact(ReferralDeliveries):
+    """The stored referral fact and its state under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
         self.changes = StoredTable(spark, join_path(root, "changes"), T.StructType([
             *FACT.fields, T.StructField("batch", T.IntegerType()), T.StructField("inserted", T.BooleanType())]))
 
@@ -66,9 +110,9 @@ class ReferralFact:
         """
         if str(batch) in self.changes.batches():
             return False
-        self._keep(str(batch), new)
-        affected = self._affected(str(batch))
-        fact = self._compute(affected)
+        self.keep(str(batch), new)
+        affected = self.affected(str(batch))
+        fact = self.compute(affected)
         stored = staging.current_rows(self.changes.read().join(affected, "referral_id", "left_semi"), "referral_id", "batch")
         before = stored.select(F.col("referral_id").alias("known"), F.struct(*FACT.names).alias("before"))
         differs = F.col("known").isNull() | ~F.struct(*FACT.names).eqNullSafe(F.col("before"))
@@ -79,39 +123,6 @@ class ReferralFact:
             table.pack()
         return True
 
-    def _keep(self, batch: str, new: dict[str, DataFrame]) -> None:
-        """Store what later batches need. Of events, those count that carry a referral or once did."""
-        events = new["app_events"].select(*STATE["app_events"])
-        carrying = events.filter("referral_id is not null")
-        known = self.state["app_events"].read().select("event_id").union(carrying.select("event_id"))
-        lost = events.filter("referral_id is null").join(known, "event_id", "left_semi")
-        self.state["app_events"].append(carrying.unionByName(lost), batch)
-        for name in ("referrals", "purchases"):
-            self.state[name].append(new[name].select(*STATE[name]), batch)
-
-    def _affected(self, batch: str) -> DataFrame:
-        """Ids of the referrals that the rows of a batch can change (referral_id), written once."""
-        rows = {name: table.read() for name, table in self.state.items()}
-        new = {name: table.read(table.files(lambda e: e.batch == batch)) for name, table in self.state.items()}
-        by_event = rows["app_events"].join(new["app_events"].select("event_id"), "event_id", "left_semi")
-        buyers = rows["purchases"].join(new["purchases"].select("purchase_id"), "purchase_id", "left_semi")
-        by_purchase = rows["referrals"].join(buyers.select(F.col("user_id").alias("referred_user_id")),
-                                             "referred_user_id", "left_semi")
-        ids = [df.select("referral_id") for df in (new["referrals"], by_event, by_purchase)]
-        table = StoredTable(self.spark, join_path(self.root, "affected", batch), "referral_id bigint")
-        table.replace(table.files(), ids[0].union(ids[1]).union(ids[2]).filter("referral_id is not null").distinct())
-        return table.read()
-
-    def _compute(self, affected: DataFrame) -> DataFrame:
-        """The fact rows of some referrals from everything stored."""
-        events, purchases = self.state["app_events"].read(), self.state["purchases"].read()
-        referrals = staging.stg_referrals(self.state["referrals"].read().join(affected, "referral_id", "left_semi"))
-        users = referrals.select(F.col("referred_user_id").alias("user_id")).filter("user_id is not null")
-        events = _versions(events, "event_id", events.join(affected, "referral_id", "left_semi"))
-        purchases = _versions(purchases, "purchase_id", purchases.join(users, "user_id", "left_semi"))
-        return marts.fct_referral(referrals, staging.current_rows(events, "event_id"),
-                                  staging.current_rows(purchases, "purchase_id"))
-
 
 def _versions(rows: DataFrame, key: str, some: DataFrame) -> DataFrame:
     """All versions of the keys that occur in some of the rows."""
