@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fundflow.functions.columns import utc_date, utc_wall_clock
 from fundflow.operators import (
     activity, alerts, approx, churn, features, forecast, graph, marts, network, product, programme, quality,
-    referrals, releases, runs, scd, sessions, staging, trust,
+    redemptions, referrals, releases, runs, scd, sessions, staging, trust,
 )
 from fundflow.plans import backfill, dashboard, erasure, incremental, layers, nightly
 from fundflow.plans.active_users import ActiveUsers
@@ -643,6 +643,16 @@ def churn_scores(spark: SparkSession, root: str, cutoff: dt.datetime = dt.dateti
     return churn.score(users, model).select("user_id", "churned", "churn_probability")
 
 
+def redemption_forecast(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2024, 5, 1),
+                        reward_amount: float = 5) -> DataFrame:
+    """How many open rewards will be redeemed in 30, 60 and 90 days. The fitted model is stored."""
+    folder = new_work_folder(spark, "redemptions")
+    redemptions.awards_by_age(_wh(spark, root).fct_rewards, cutoff).write.parquet(join_path(folder, "awards"))
+    awards = spark.read.parquet(join_path(folder, "awards"))
+    redemptions.fit(awards).write.parquet(join_path(folder, "model"))
+    return redemptions.redemption_forecast(awards, spark.read.parquet(join_path(folder, "model")), reward_amount)
+
+
 def event_store_upkeep(spark: SparkSession, root: str) -> DataFrame:
     """Append the events of each load month to a stored table that packs its small files."""
     events = _wh(spark, root).raw("app_events")
