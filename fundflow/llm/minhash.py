@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SuperMinHash signatures, banding and exact verification."""
+"""Near-duplicate documents by MinHash signatures, banding and exact verification."""
 
 from __future__ import annotations
 
@@ -11,100 +11,75 @@ from pyspark.sql import functions as F
 
 from fundflow.llm.components import connected_components, lowest_reached
 from fundflow.llm.hashing import BASE, mix, powers
-from fundflow.llm.shingles import shingle_set
+from fundflow.llm.shingles import shingle_groups, shingle_sets
 from fundflow.llm.tables import stored
 
 # With 48 bands of 6 values, two documents of similarity 0.75 share no band once in 12,000 pairs.
 BANDS = 48
 ROWS = 6
-# Shingles whose signatures are worked out together, which bounds a task's memory.
-SHINGLES_AT_ONCE = 1 << 16
-# Steps after which the permutations of the shingles still needed are written out in full.
-WRITTEN_OUT_AFTER = 8
+# Steps in which each shingle proposes to one place of the signature.
+SINGLE_STEPS = 16
 # Texts in one tile of a cluster, and shingles by which two tiles are compared at a time.
 TILE_ROWS = 256
 SHINGLES_A_SLICE = 1 << 14
 
 
 def signatures(shingles: np.ndarray, owner: np.ndarray, sets: int, size: int) -> np.ndarray:
-    """SuperMinHash signatures (sets x size) of many sets at once.
+    """MinHash signatures (sets x size) of many non-empty sets at once.
 
-    shingles: hashes of all sets; owner: the index of each one's set. In step j every shingle
-    proposes the value j + r, with r from 0 to 1, to the j-th place of its own permutation of
-    the signature. The smallest proposal to a place wins. Later steps only propose larger
-    values, so a set stops as soon as all its places are filled.
+    shingles: hashes of all sets, one set after the other; owner: the index of each one's set. In each step every
+    shingle proposes a random value to one random place, and values of later steps are larger. After
+    SINGLE_STEPS steps it proposes to all places. The smallest proposal to a place wins, so two sets agree in a
+    place with a probability of their similarity. A set stops as soon as all its places are filled, which
+    takes about as many proposals for a short text as for one of a thousand words.
     """
-    best = np.full(sets * size, np.iinfo(np.uint64).max, dtype=np.uint64)
-    swaps: list[np.ndarray] = []
-    order = None
-    for j in range(size):
-        draw = mix(shingles + np.uint64((j + 1) * BASE % (1 << 64)))
-        swap = (j + ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(size - j)
-                     >> np.uint64(32)).astype(np.int64))
-        if j == WRITTEN_OUT_AFTER:
-            order = np.tile(np.arange(size, dtype=np.uint16), (len(shingles), 1))
-            for i, earlier in enumerate(swaps):
-                _swap(order, i, earlier)
-        if order is None:
-            place = swap
-            for i in range(j - 1, -1, -1):
-                place = np.where(place == swaps[i], i, place)
-            swaps.append(swap)
-        else:
-            _swap(order, j, swap)
-            place = order[:, j].astype(np.int64)
-        np.minimum.at(best, owner * size + place,
-                      np.uint64(j << 32) | (draw >> np.uint64(32)))
-        open_sets = best.reshape(sets, size).max(axis=1) >= np.uint64((j + 1) << 32)
-        needed = open_sets[owner]
-        left = np.count_nonzero(needed)
-        if not left:
-            break
-        if left < 0.8 * len(needed) or j + 1 == WRITTEN_OUT_AFTER:
-            shingles, owner = shingles[needed], owner[needed]
-            swaps = [x[needed] for x in swaps]
-            order = None if order is None else order[needed]
+    unfilled = np.iinfo(np.uint64).max
+    best = np.full(sets * size, unfilled, dtype=np.uint64)
+    counts = np.bincount(owner, minlength=sets)
+    first = np.cumsum(counts) - counts
+    open_shingles, open_owner = shingles, owner
+    for j in range(SINGLE_STEPS):
+        draw = mix(open_shingles + np.uint64((j + 1) * BASE % (1 << 64)))
+        place = ((draw & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+        np.minimum.at(best, open_owner * size + place, np.uint64(j << 32) | (draw >> np.uint64(32)))
+        needed = (best.reshape(sets, size).max(axis=1) == unfilled)[open_owner]
+        if not needed.any():
+            return best.reshape(sets, size)
+        open_shingles, open_owner = open_shingles[needed], open_owner[needed]
+    left = np.flatnonzero(best == unfilled)
+    own, place = np.divmod(left, size)
+    number = counts[own]
+    starts = np.cumsum(number) - number
+    asked = shingles[np.arange(number.sum()) + np.repeat(first[own] - starts, number)]
+    steps = (place + SINGLE_STEPS + 1).astype(np.uint64) * np.uint64(BASE)
+    draw = mix(asked + np.repeat(steps, number)) >> np.uint64(32)
+    best[left] = np.minimum.reduceat(draw, starts) | np.uint64(SINGLE_STEPS << 32)
     return best.reshape(sets, size)
 
 
-def _swap(order: np.ndarray, i: int, other: np.ndarray) -> None:
-    rows = np.arange(len(order))
-    kept = order[:, i].copy()
-    order[:, i] = order[rows, other]
-    order[rows, other] = kept
-
-
 def _sketches(width: int, bands: int, rows: int):
     """A function from batches of (id, text) to (id, n_shingles, set_key, bands)."""
-    def sketch(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(x) for x in sets])
+    def sketch(ids: pa.Array, shingles: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         full = np.flatnonzero(sizes)
-        keys = np.zeros((len(sets), bands), dtype=np.int64)
+        keys, whole = np.zeros((len(ids), bands), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
         if len(full):
-            values = signatures(np.concatenate(sets), np.repeat(np.arange(len(full)), sizes[full]),
+            values = signatures(shingles, np.repeat(np.arange(len(full)), sizes[full]),
                                 len(full), bands * rows).reshape(len(full), bands, rows)
             named = (values * powers(BASE, rows + 1)[1:]).sum(axis=2, dtype=np.uint64)
             keys[full] = mix(named + np.arange(bands, dtype=np.uint64)).view(np.int64)
-        whole = [int(mix((x * powers(BASE, len(x))).sum(dtype=np.uint64, keepdims=True))
-                     .view(np.int64)[0]) if len(x) else None for x in sets]
+            # Shingles are random numbers, so equal sums mean equal sets.
+            whole[full] = mix(np.add.reduceat(shingles, (np.cumsum(sizes) - sizes)[full])).view(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()),
-             pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * bands,
-                                      pa.array(keys.ravel()))],
+            [ids, pa.array(sizes, pa.int64()), pa.array(whole, pa.int64(), mask=sizes == 0),
+             pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * bands, pa.array(keys.ravel()))],
             names=["id", "n_shingles", "set_key", "bands"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, held = [], [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids.append(doc.as_py())
-                sets.append(shingle_set(text.as_py(), width))
-                held += len(sets[-1])
-                if held >= SHINGLES_AT_ONCE or len(ids) >= 4096:
-                    yield sketch(ids, sets)
-                    ids, sets, held = [], [], 0
-        if ids:
-            yield sketch(ids, sets)
+            at = 0
+            for shingles, sizes in shingle_groups(batch.column(1), width):
+                yield sketch(batch.column(0).slice(at, len(sizes)), shingles, sizes)
+                at += len(sizes)
     return run
 
 
@@ -112,17 +87,18 @@ def _overlaps(width: int):
     """A function from batches of (a, b, text_a, text_b) to (a, b, shared, united)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, last, left = [], None, None
-            for a, one, other in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-                if a != last:
-                    last, left = a, shingle_set(one.as_py(), width)
-                right = shingle_set(other.as_py(), width)
+            a = batch.column(0).to_numpy()
+            new = np.append(True, a[1:] != a[:-1])[:len(a)]
+            ones = shingle_sets(batch.column(2).filter(pa.array(new)), width)
+            counts, left = np.zeros((2, len(a)), dtype=np.int64), None
+            for i, right in enumerate(shingle_sets(batch.column(3), width)):
+                if new[i]:
+                    left = next(ones)
                 both = len(np.intersect1d(left, right, assume_unique=True))
-                counts.append((both, len(left) + len(right) - both))
-            shared, united = zip(*counts) if counts else ((), ())
+                counts[:, i] = both, len(left) + len(right) - both
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(shared, pa.int64()),
-                 pa.array(united, pa.int64())], names=["a", "b", "shared", "united"])
+                [batch.column(0), batch.column(1), pa.array(counts[0]), pa.array(counts[1])],
+                names=["a", "b", "shared", "united"])
     return run
 
 
@@ -151,7 +127,7 @@ def _links_within(clusters: DataFrame, texts: DataFrame, width: int, percent: in
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
-        sets = [shingle_set(x.as_py(), width) for x in table.column("text")]
+        sets = list(shingle_sets(table.column("text"), width))
         shared = _shared_counts(sets)
         sizes = np.diag(shared)
         a, b = np.nonzero(shared * 100 >= (sizes[:, None] + sizes - shared) * percent)
@@ -185,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (the smallest id that links reach, itself included) and ``kept`` (id = component_id).
 
     1. Documents with equal shingle sets are one class, named by its smallest id.
-    2. SuperMinHash signatures of the classes are cut into bands. Classes that share a band are
+    2. MinHash signatures of the classes are cut into bands. Classes that share a band are
        candidates. Each is compared with the smallest class of its band, on whole texts.
     3. Bands whose classes are still in different groups are then compared in full, in tiles, so no
        link is lost. Most groups of copies are complete before that, at one comparison a copy.

@@ -23,6 +23,7 @@ from fundflow.llm.privacy import joined, sanitise
 from fundflow.llm.quantized import Quantiser, _compare, _unit, near_duplicate_vectors
 from fundflow.llm.quotes import link_quotes
 from fundflow.llm.repeats import remove_repeats
+from fundflow.llm.shingles import shingle_sets
 from fundflow.llm.topk import top_k
 from fundflow.llm.urls import judge_urls
 
@@ -95,6 +96,20 @@ def test_signatures_estimate_similarity():
         assert abs((found[0] == found[1]).mean() - true) < 0.12
 
 
+def test_a_column_of_texts_is_cut_into_shingles_at_once():
+    rng = random.Random(8)
+    texts = [None, "", " \n", "One", "one", " one\ttwo ", "é É", "x" * 40_000 + " y", *(prose(rng, n) for n in range(1, 700)),
+             "a b " * 90_000, None]
+    column = pa.chunked_array([pa.array(["dropped", *texts[:300]]).slice(1), pa.array(texts[300:])])
+    found = [x.tolist() for x in shingle_sets(column, 5)]
+    assert [len(x) for x in found] == [len(shingles(t)) for t in texts]
+    assert all(x == sorted(set(x)) for x in found)
+    names = {}
+    for text, own in zip(texts, found):
+        assert names.setdefault(frozenset(shingles(text)), own) == own
+    assert len({tuple(x) for x in names.values()}) == len(names)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
