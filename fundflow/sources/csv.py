@@ -31,14 +31,24 @@ CSV_OPTIONS = {
 }
 
 
-def csv_export(df: DataFrame, path: str) -> bool:
+# About how many bytes of CSV go into one file. A file is read by one task, as quoted values may span lines.
+FILE_BYTES = 64 << 20
+
+
+def csv_export(df: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> bool:
     """Write df as CSV files with a header under path (which must not exist yet).
 
-    An empty table writes nothing and returns False.
+    Files hold about file_bytes each, by the average length of a row. An empty table writes nothing and returns
+    False.
     """
-    if df.isEmpty():
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields if f.dataType == T.StringType()]
+    # Other values take up to 32 bytes, quotes and separators included.
+    width = sum(texts, F.lit(32 * len(df.columns))).cast("long")
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width)).first()
+    if not rows:
         return False
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    (df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", max(1, file_bytes * rows // size))
+     .mode("errorifexists").csv(path))
     return True
 
 

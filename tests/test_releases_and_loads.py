@@ -9,7 +9,7 @@ from fundflow.operators.features import activation_drivers, user_features
 from fundflow.operators.releases import table_diff
 from fundflow.operators.staging import stg_events, stg_purchases, stg_users
 from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
-from fundflow.sources.csv import csv_export, load_csv_tables
+from fundflow.sources.csv import csv_export, csv_read, load_csv_tables
 from helpers import raw, sorted_rows
 
 
@@ -63,6 +63,14 @@ def test_csv_load_refuses_other_columns_and_types(spark, tmp_path, line):
         load_csv_tables(spark, str(tmp_path), f"{tmp_path}/raw", LOADED)
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "repeat('x', 100) AS name")
+    assert csv_export(rows, str(tmp_path / "out"), file_bytes=100_000)
+    sizes = [x.stat().st_size for x in (tmp_path / "out").glob("*.csv")]
+    assert len(sizes) > 4 and max(sizes) <= 100_000
+    assert sorted(csv_read(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_strongest_activation_driver_comes_first(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     users = [dict(user_id=i, created_at=day(i % 20), user_type="teacher" if i % 2 else "parent",
