@@ -82,15 +82,21 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def column_profile(df: DataFrame, name: str) -> DataFrame:
-    """One row per column: rows, NULLs, distinct values, and code points in all its texts."""
-    figures = [F.struct(
-        F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col(f.name).isNull()).alias("null_count"),
-        F.count_distinct(f.name).alias("distinct_count"),
-        (F.coalesce(F.sum(F.length(f.name).cast("long")), F.lit(0)) if f.dataType == T.StringType()
-         else F.lit(None)).cast("long").alias("text_length")) for f in df.schema.fields]
-    return df.agg(F.array(*figures).alias("figures")).select(
-        F.lit(name).alias("table_name"), F.inline("figures"))
+    """One row per column: rows, NULLs, distinct values, and code points in all its texts.
+
+    Each column is counted by its values on its own, so a task holds the values of one column at a time.
+    """
+    out = None
+    for f in df.schema.fields:
+        value, n = F.col("value"), F.col("n")
+        length = F.coalesce(F.sum(F.length(value).cast("long") * n), F.lit(0)) if f.dataType == T.StringType() else F.lit(None)
+        part = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).alias("null_count"),
+            F.count(value).alias("distinct_count"), length.cast("long").alias("text_length"))
+        part = part.select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), "*")
+        out = part if out is None else out.union(part)
+    return out
 
 
 def load_csv_tables(spark: SparkSession, source_root: str, target_root: str, ingested_at) -> DataFrame:

@@ -9,7 +9,7 @@ from fundflow.operators.features import activation_drivers, user_features
 from fundflow.operators.releases import table_diff
 from fundflow.operators.staging import stg_events, stg_purchases, stg_users
 from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
-from fundflow.sources.csv import csv_export, csv_read, load_csv_tables
+from fundflow.sources.csv import column_profile, csv_export, csv_read, load_csv_tables
 from helpers import raw, sorted_rows
 
 
@@ -71,6 +71,14 @@ def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
     assert sorted(csv_read(spark, str(tmp_path / "out"), rows.schema).collect()) == sorted(rows.collect())
 
 
+def test_profile_holds_the_values_of_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([(1, "a", 0.5), (1, "A", None), (2, None, 0.5), (2, "é b", 1.0)], "k long, t string, d double")
+    profile = column_profile(rows, "x")
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted_rows(profile) == [("x", "d", 4, 1, 2, None), ("x", "k", 4, 0, 2, None), ("x", "t", 4, 1, 3, 5)]
+    assert sorted_rows(column_profile(rows.limit(0), "x"))[2] == ("x", "t", 0, 0, 0, 0)
+
+
 def test_strongest_activation_driver_comes_first(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     users = [dict(user_id=i, created_at=day(i % 20), user_type="teacher" if i % 2 else "parent",
