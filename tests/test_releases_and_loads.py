@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from fundflow.operators.alerts import slow_steps
@@ -10,6 +11,7 @@ from fundflow.operators.releases import table_diff
 from fundflow.operators.staging import stg_events, stg_purchases, stg_users
 from fundflow.schemas import DOMAIN_KEYS, RAW_SCHEMAS
 from fundflow.sources.csv import column_profile, csv_export, csv_read, load_csv_tables
+from fundflow.sources.snapshots import write_table
 from helpers import raw, sorted_rows
 
 
@@ -79,6 +81,13 @@ def test_profile_holds_the_values_of_one_column_at_a_time(spark):
     assert sorted_rows(column_profile(rows.limit(0), "x"))[2] == ("x", "t", 0, 0, 0, 0)
 
 
+def test_run_tables_are_stored_packed(spark, tmp_path):
+    path = write_table(str(tmp_path), "numbers", spark.range(100))
+    files = list((tmp_path / "numbers").glob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
+    assert spark.read.parquet(path).count() == 100
+
+
 def test_strongest_activation_driver_comes_first(spark):
     day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
     users = [dict(user_id=i, created_at=day(i % 20), user_type="teacher" if i % 2 else "parent",
